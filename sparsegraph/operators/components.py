@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage
+from sparsegraph.session import cut_lineage, last_saved_round, save_round
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -60,23 +60,26 @@ def _is_star_forest(edges: DataFrame) -> bool:
 
 
 def connected_components(
-    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 200
+    edges: DataFrame, vertices: DataFrame | None = None, max_rounds: int = 200, stage: str | None = None
 ) -> DataFrame:
     """``(id, label)``: the least id of each vertex's connected component.
 
     ``edges`` has ``src`` and ``dst``; their direction is ignored and self-loops add
     nothing. ``vertices`` (an ``id`` column) adds vertices without edges, which are
-    their own components; by default the vertices are the edge ends.
+    their own components; by default the vertices are the edge ends. With ``stage``,
+    the edge state after round k is written to ``stage/round=k`` and a rerun resumes
+    after the last complete round.
     """
-    current = cut_lineage(_oriented(edges))
-    rounds = 0
+    rounds, current = (0, None) if stage is None else last_saved_round(edges.sparkSession, stage)
+    if current is None:
+        current = save_round(_oriented(edges), stage, 0)
     while True:
         if _is_star_forest(current):
             break
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"components not settled after {max_rounds} rounds")
-        current = cut_lineage(small_star(cut_lineage(large_star(current))))
+        current = save_round(small_star(cut_lineage(large_star(current))), stage, rounds)
     labelled = current.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
     if vertices is None:
         ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))

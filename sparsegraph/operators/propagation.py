@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage, is_complete, list_folders
+from sparsegraph.session import cut_lineage, last_saved_round, save_round
 
 POLICIES = ("all", "declared", "endpoints")
 
@@ -100,9 +100,9 @@ def propagate_labels(
     arcs = cut_lineage(graph.arcs.select("src", "dst"))
     done, state = 0, None
     if stage is not None:
-        done, state = _resume(spark, stage)
+        done, state = last_saved_round(spark, stage)
     if state is None:
-        state = _save(start_state(graph.vertices), stage, 0)
+        state = save_round(start_state(graph.vertices), stage, 0)
     if on_round is not None:
         on_round(0, state)
     limit = rounds if rounds is not None else max_rounds
@@ -110,7 +110,7 @@ def propagate_labels(
         if (stop_early or rounds is None) and done > 0 and state.where("changed").isEmpty():
             break
         done += 1
-        state = _save(propagate_step(state, arcs), stage, done)
+        state = save_round(propagate_step(state, arcs), stage, done)
         if on_round is not None:
             on_round(done, state)
     else:
@@ -119,25 +119,6 @@ def propagate_labels(
     return state.select("id", "label")
 
 
-def _save(state: DataFrame, stage: str | None, k: int) -> DataFrame:
-    if stage is None:
-        return cut_lineage(state)
-    path = f"{stage.rstrip('/')}/round={k}"
-    state.write.mode("overwrite").parquet(path)
-    return state.sparkSession.read.parquet(path)
-
-
-def _resume(spark, stage: str):
-    rounds = sorted(
-        int(name.split("=", 1)[1]) for name in list_folders(spark, stage) if name.startswith("round=")
-    )
-    for k in reversed(rounds):
-        path = f"{stage.rstrip('/')}/round={k}"
-        if is_complete(spark, path):
-            return k, spark.read.parquet(path)
-    return 0, None
-
-
 def label_counts_by_round(graph: Graph, max_k: int = 10) -> DataFrame:
     """``(k, labels)``: distinct labels after k rounds, for k = 0..max_k.
 

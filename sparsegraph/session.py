@@ -82,3 +82,28 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def save_round(state: DataFrame, stage: str | None, k: int) -> DataFrame:
+    """Cut the lineage of an iteration's state after round ``k``.
+
+    Without a stage folder this is a reliable checkpoint. With one, the state is
+    written to ``stage/round=k`` and read back, so a later run can resume from it.
+    """
+    if stage is None:
+        return cut_lineage(state)
+    path = f"{stage.rstrip('/')}/round={k}"
+    state.write.mode("overwrite").parquet(path)
+    return state.sparkSession.read.parquet(path)
+
+
+def last_saved_round(spark: SparkSession, stage: str) -> tuple[int, DataFrame | None]:
+    """The highest round with a complete saved state under ``stage``, and that state."""
+    rounds = sorted(
+        int(name.split("=", 1)[1]) for name in list_folders(spark, stage) if name.startswith("round=")
+    )
+    for k in reversed(rounds):
+        path = f"{stage.rstrip('/')}/round={k}"
+        if is_complete(spark, path):
+            return k, spark.read.parquet(path)
+    return 0, None

@@ -51,13 +51,13 @@ adj_fields AS (
 adj_checked AS (
   SELECT path, line_no, f,
     len(f) > 0 AND list_bool_and(list_transform(f,
-      x -> regexp_full_match(x, {INT_FIELD}) AND TRY_CAST(x AS BIGINT) IS NOT NULL)) AS good
+      lambda x: regexp_full_match(x, {INT_FIELD}) AND TRY_CAST(x AS BIGINT) IS NOT NULL)) AS good
   FROM (SELECT path, line_no, CASE WHEN body = '' THEN []::VARCHAR[] ELSE string_split(body, ',') END AS f
         FROM adj_fields)
 ),
 adj_rejected AS (SELECT DISTINCT path FROM adj_checked WHERE NOT good),
 adj_rows AS (
-  SELECT CAST(f[1] AS BIGINT) AS id, list_transform(f[2:], x -> CAST(x AS BIGINT)) AS nbrs
+  SELECT CAST(f[1] AS BIGINT) AS id, list_transform(f[2:], lambda x: CAST(x AS BIGINT)) AS nbrs
   FROM adj_checked WHERE good AND path NOT IN (SELECT path FROM adj_rejected)
 ),
 declared AS (SELECT DISTINCT id FROM adj_rows),
