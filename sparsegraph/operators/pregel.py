@@ -9,10 +9,10 @@ stays inside Spark's generated code:
   column to an aggregate column.
 * ``update(attr, msg)`` returns a vertex's new attribute.
 
-Before the first superstep the initial message is applied to every vertex. In each
-superstep only edges whose source changed in the previous one are evaluated, only
-vertices that receive a message are updated, and iteration stops when no message is
-sent or at ``max_supersteps``.
+Before the first superstep the initial message is applied to every vertex. After it,
+only edges next to a vertex that received a message in the previous superstep are
+evaluated (or only those whose source did), only vertices that receive a message are
+updated, and iteration stops when no message is sent or at ``max_supersteps``.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage
+from sparsegraph.session import cut_lineage, drop_scratch
 
 _MERGES = {"min": F.min, "max": F.max, "sum": F.sum}
 
@@ -89,8 +89,11 @@ def pregel(
         )
         messages = cut_lineage(merge_messages(send_messages(trip, send), merge))
         if messages.isEmpty():
+            drop_scratch(messages)
             break
-        state = cut_lineage(apply_messages(state, messages, update))
+        previous, state = state, cut_lineage(apply_messages(state, messages, update))
+        drop_scratch(messages)
+        drop_scratch(previous)
     return state.select("id", "attr")
 
 

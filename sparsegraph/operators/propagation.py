@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage, last_saved_round, save_round
+from sparsegraph.session import cut_lineage, drop_scratch, last_saved_round, save_round
 
 POLICIES = ("all", "declared", "endpoints")
 
@@ -74,6 +74,24 @@ def propagate_step(state: DataFrame, arcs: DataFrame) -> DataFrame:
     )
 
 
+def shortcut_step(state: DataFrame, known: DataFrame) -> DataFrame:
+    """Replace each label by the label ``known`` holds for the vertex it names
+    (pointer jumping).
+
+    A label is always the id of a vertex that reaches this one, and every label in
+    ``known`` (the state of the round before) names a vertex reaching its own vertex,
+    so the jump keeps every label valid and roughly halves the remaining distance
+    along a chain. Only used when running to the fixed point, where the number of
+    hops does not matter. A vertex that improves is marked changed.
+    """
+    named = known.select(F.col("id").alias("label"), F.col("label").alias("further"))
+    return state.join(named, "label", "left").select(
+        "id",
+        F.least("label", "further").alias("label"),
+        (F.col("changed") | F.coalesce(F.col("further") < F.col("label"), F.lit(False))).alias("changed"),
+    )
+
+
 def start_state(vertices: DataFrame) -> DataFrame:
     """Every vertex labelled by its own id, all of them due to send."""
     return vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
@@ -86,6 +104,7 @@ def propagate_labels(
     stage: str | None = None,
     max_rounds: int = 100_000,
     on_round=None,
+    shortcut: bool = False,
 ) -> DataFrame:
     """``(id, label)`` after ``rounds`` rounds of minimum-label propagation.
 
@@ -94,7 +113,10 @@ def propagate_labels(
     the vertex at all. ``stop_early`` ends as soon as a round changes no label, which
     never changes the result. With ``stage``, the state after round k is written to
     ``stage/round=k`` and a rerun resumes after the last complete round. ``on_round``
-    receives ``(k, state)`` after every round, round 0 included.
+    receives ``(k, state)`` after every round, round 0 included. When running to the
+    fixed point, ``shortcut`` adds a pointer-jumping step to every round, which takes
+    the rounds from the graph's depth down to about its logarithm on long chains and
+    leaves the fixed point unchanged.
     """
     spark = graph.vertices.sparkSession
     arcs = cut_lineage(graph.arcs.select("src", "dst"))
@@ -110,7 +132,12 @@ def propagate_labels(
         if (stop_early or rounds is None) and done > 0 and state.where("changed").isEmpty():
             break
         done += 1
-        state = save_round(propagate_step(state, arcs), stage, done)
+        step = propagate_step(state, arcs)
+        if rounds is None and shortcut:
+            step = shortcut_step(step, state)
+        previous, state = state, save_round(step, stage, done)
+        if on_round is None:
+            drop_scratch(previous)
         if on_round is not None:
             on_round(done, state)
     else:
@@ -143,23 +170,32 @@ def label_counts_by_round(graph: Graph, max_k: int = 10) -> DataFrame:
 def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
     """``(id, hops)``: fewest arcs from any source to every vertex reachable from one.
 
-    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first: each round
-    expands only the vertices first reached in the previous round.
+    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first over a state
+    of all vertices (``hops`` null until reached): each round expands only the
+    vertices reached in the previous round and ends in one checkpoint.
     """
     arcs = cut_lineage(arcs.select("src", "dst").distinct())
-    visited = cut_lineage(sources.select("id").distinct().withColumn("hops", F.lit(0).cast("bigint")))
-    frontier = visited
+    starts = sources.select("id").distinct().withColumn("start", F.lit(True))
+    ends = arcs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(sources.select("id")).distinct()
+    state = cut_lineage(
+        ends.join(starts, "id", "left").select(
+            "id", F.when(F.col("start"), F.lit(0)).cast("bigint").alias("hops")
+        )
+    )
     hops = 0
-    while not frontier.isEmpty():
+    while True:
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
+        frontier = state.where(F.col("hops") == hops).select(F.col("id").alias("src"))
+        reached = arcs.join(frontier, "src").select(F.col("dst").alias("id")).distinct()
         hops += 1
-        reached = (
-            arcs.join(frontier.select(F.col("id").alias("src")), "src")
-            .select(F.col("dst").alias("id"))
-            .distinct()
-            .join(visited.select("id"), "id", "left_anti")
+        step = state.join(reached.withColumn("hit", F.lit(True)), "id", "left").select(
+            "id",
+            F.when(F.col("hops").isNull() & F.col("hit"), F.lit(hops)).otherwise(F.col("hops"))
+            .cast("bigint").alias("hops"),
         )
-        frontier = cut_lineage(reached.withColumn("hops", F.lit(hops).cast("bigint")))
-        visited = cut_lineage(visited.unionByName(frontier))
-    return visited
+        previous, state = state, cut_lineage(step)
+        drop_scratch(previous)
+        if state.where(F.col("hops") == hops).isEmpty():
+            break
+    return state.where(F.col("hops").isNotNull())

@@ -104,17 +104,16 @@ def merge_day(links: DataFrame, table: str, day: str) -> bool:
 
     The table is a folder of per-day parts; a part is written whole (Spark commits
     it with ``_SUCCESS``) or not at all, so a stopped merge is redone on the next run.
+    Rows sharing a ``link_id`` are copies, equal in every column and so in
+    ``ingested_at``: all copies of a delivery fall on the same ingest day. Deduplicating
+    the day's rows is therefore the whole merge, and parts of other days never need to
+    be read.
     """
     spark = links.sparkSession
-    done = merged_days(spark, table)
-    if day in done:
+    if day in merged_days(spark, table):
         return False
     batch = links.where(F.to_date("ingested_at") == F.lit(day).cast("date")).select(*LINK_COLUMNS)
-    batch = batch.dropDuplicates(["link_id"])
-    if done:
-        present = spark.read.parquet(*[f"{table.rstrip('/')}/day={d}" for d in done]).select("link_id")
-        batch = batch.join(present, "link_id", "left_anti")
-    batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/day={day}")
+    batch.dropDuplicates(["link_id"]).write.mode("overwrite").parquet(f"{table.rstrip('/')}/day={day}")
     return True
 
 

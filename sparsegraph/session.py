@@ -54,11 +54,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint and return the short-lineage copy."""
+    """Materialize ``df`` as a reliable checkpoint in the shared checkpoint folder.
+
+    The returned copy starts from the stored partitions, so its plan no longer grows
+    with the rounds of an iteration and a lost executor never forces earlier rounds
+    to be recomputed.
+    """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def drop_scratch(df: DataFrame) -> None:
+    """Forget a superseded checkpointed state (its files go with the session's cleaner)."""
+    df.unpersist(blocking=False)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
