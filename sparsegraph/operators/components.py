@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage, drop_scratch, last_saved_round, save_round
+from sparsegraph.session import drop_scratch, last_saved_round, save_round
 
 
 def _oriented(edges: DataFrame) -> DataFrame:
@@ -79,9 +79,7 @@ def connected_components(
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"components not settled after {max_rounds} rounds")
-        starred = cut_lineage(large_star(current))
-        previous, current = current, save_round(small_star(starred), stage, rounds)
-        drop_scratch(starred)
+        previous, current = current, save_round(small_star(large_star(current)), stage, rounds)
         drop_scratch(previous)
     labelled = current.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
     if vertices is None:
