@@ -3,9 +3,9 @@
 A product is one equi-join on the shared inner index followed by a sum per output
 cell. Spark sums partially right after the join, inside the same stage, so the
 partial products of one output cell are combined per task before they are
-shuffled. An inner index shared by many cells makes one join key hot; adaptive
-execution splits that key's partition over several tasks (skew join), each holding
-the other side's rows for the key.
+shuffled. An inner index shared by many cells makes one join key hot; such a key's
+join is salted (``operators.skew``): its M cells are spread over many tasks and its
+N cells copied to each, whatever the adaptive skew thresholds say.
 
 Shapes are never stored or checked; a cell exists when some product reaches it, and
 sums of zero are kept.
@@ -16,17 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparsegraph.operators.skew import salted_join
+
 
 def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
     """``(i, j, v)``: the cells of matrix ``name`` in a typed cell table; null values dropped."""
     return cells.where((F.col("matrix") == name) & F.col("v").isNotNull()).select("i", "j", "v")
 
 
-def partial_products(m: DataFrame, n: DataFrame) -> DataFrame:
-    """``(i, j, v)``: one row per pair of an M cell (i, k) and an N cell (k, j), v = product."""
+def partial_products(m: DataFrame, n: DataFrame, buckets: int = 32, min_rows: int = 100_000) -> DataFrame:
+    """``(i, j, v)``: one row per pair of an M cell (i, k) and an N cell (k, j), v = product.
+
+    An inner index with at least ``min_rows`` M cells (up to the 1000 largest) is
+    salted: its M cells are spread over ``buckets`` tasks and its N cells copied to each.
+    """
     left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    return left.join(right, "k").select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    joined = salted_join(left, right, "k", buckets=buckets, min_rows=min_rows)
+    return joined.select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
 def sum_cells(cells: DataFrame) -> DataFrame:

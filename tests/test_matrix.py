@@ -54,3 +54,30 @@ def test_inner_index_load_counts_partial_products(spark):
     load = rows(inner_index_load(m, n))
     from sparsegraph.operators.matrix import partial_products
     assert sum(r[3] for r in load) == partial_products(m, n).count()
+
+
+def test_salted_join_equals_plain_join(spark):
+    from sparsegraph.operators.skew import hot_keys, salted_join
+
+    rng = random.Random(9)
+    # Key 0 holds most rows of both sides, as a hot inner index would.
+    left = spark.createDataFrame(
+        [(0 if rng.random() < 0.6 else rng.randrange(1, 40), i) for i in range(3000)], "k bigint, a bigint"
+    )
+    right = spark.createDataFrame(
+        [(0 if rng.random() < 0.5 else rng.randrange(1, 40), j) for j in range(400)], "k bigint, b bigint"
+    )
+    assert rows(hot_keys(left, "k", min_rows=1000)) == [(0,)]
+    assert len(rows(hot_keys(left, "k", min_rows=1, most=3))) == 3
+    salted = salted_join(left, right, "k", buckets=7, min_rows=1, most=5)
+    assert sorted(rows(salted.select("k", "a", "b"))) == sorted(rows(left.join(right, "k").select("k", "a", "b")))
+
+
+def test_salted_product_equals_plain_product(spark):
+    from sparsegraph.operators.matrix import partial_products, sum_cells
+
+    m = spark.createDataFrame([(i, 0, float(i)) for i in range(200)] + [(1, 2, 3.0)], "i bigint, j bigint, v double")
+    n = spark.createDataFrame([(0, j, 1.0) for j in range(30)] + [(2, 5, 2.0)], "i bigint, j bigint, v double")
+    salted = sum_cells(partial_products(m, n, buckets=5, min_rows=1))
+    plain = sum_cells(partial_products(m, n, buckets=1))
+    assert sorted(rows(salted)) == sorted(rows(plain))
