@@ -52,6 +52,15 @@ def policy_graph(declared: DataFrame, arcs: DataFrame, policy: str = "all") -> G
     raise ValueError(f"unknown vertex policy {policy!r}; use one of {POLICIES}")
 
 
+def label_candidates(labels: DataFrame, arcs: DataFrame) -> DataFrame:
+    """``(id, msg)``: each vertex's own label and every label sent to it along an arc
+    (a bag union; reducing it with ``min`` per id is one propagation round)."""
+    sent = arcs.join(labels.select(F.col("id").alias("src"), "label"), "src").select(
+        F.col("dst").alias("id"), F.col("label").alias("msg")
+    )
+    return labels.select("id", F.col("label").alias("msg")).unionByName(sent)
+
+
 def propagate_step(state: DataFrame, arcs: DataFrame) -> DataFrame:
     """One synchronous round over ``state (id, label, changed)``.
 

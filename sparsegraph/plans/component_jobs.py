@@ -83,6 +83,23 @@ def membership(labels: DataFrame) -> DataFrame:
     return labels.join(component_sizes(labels), "label").select("id", "label", "size")
 
 
+def component_report_of_adjacency(adjacency: DataFrame, rounds: int | None = 5,
+                                  vertices: str = "all") -> DataFrame:
+    """``(label, size)`` of a typed adjacency table ``(id, neighbors)``, ordered by label.
+
+    ``rounds`` rounds of propagation under the ``vertices`` policy, or, with
+    ``rounds=None``, the true connected components of all ids and neighbours.
+    """
+    declared = adjacency.select("id").distinct()
+    arcs = adjacency_to_edges(adjacency).distinct()
+    graph = policy_graph(declared, arcs, vertices if rounds is not None else "all")
+    if rounds is None:
+        labels = connected_components(graph.arcs, graph.vertices)
+    else:
+        labels = propagate_labels(graph, rounds=rounds)
+    return component_sizes(labels).orderBy("label")
+
+
 # Reports over the adjacency_lines table.
 
 

@@ -9,6 +9,10 @@ from sparsegraph.sources.text import (
     edge_lines,
     lenient_edge_lines,
     pooled_adjacency,
+    read_adjacency,
+    read_edges,
+    read_edges_lenient,
+    read_matrix,
     read_text_lines,
 )
 
@@ -19,6 +23,10 @@ __all__ = [
     "edge_lines",
     "lenient_edge_lines",
     "pooled_adjacency",
+    "read_adjacency",
+    "read_edges",
+    "read_edges_lenient",
+    "read_matrix",
     "read_table",
     "read_text_lines",
     "save_stage",

@@ -163,3 +163,29 @@ def pooled_adjacency(rows: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbors")))).alias("neighbors")
     )
+
+
+# Path-based readers: text files in, typed rows of accepted files out.
+
+
+def read_edges(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``(src, dst)`` from edge-list text; a file with a bad line is rejected whole.
+
+    Use ``edge_lines(read_text_lines(...))`` for the rejection report as well.
+    """
+    return edge_lines(read_text_lines(spark, path), sep).rows.select("src", "dst")
+
+
+def read_edges_lenient(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``(src, dst)`` from edge-list text, a missing or bad field read as null."""
+    return lenient_edge_lines(read_text_lines(spark, path), sep).select("src", "dst")
+
+
+def read_adjacency(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``(id, neighbors)`` from adjacency-list text, repeated lines of an id pooled."""
+    return pooled_adjacency(adjacency_lines(read_text_lines(spark, path), sep).rows)
+
+
+def read_matrix(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``(i, j, v)`` from coordinate text; repeated coordinates stay separate rows."""
+    return cell_lines(read_text_lines(spark, path), sep).rows.select("i", "j", "v")

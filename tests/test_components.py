@@ -170,3 +170,16 @@ def test_resume_from_saved_rounds(spark, scratch):
     fresh = sorted(rows(propagate_labels(inp.graph("all"), rounds=5)))
     assert resumed == fresh and first != fresh
     assert sorted(rows(propagate_labels(inp.graph("all"), rounds=5, stage=stage))) == fresh
+
+
+def test_component_report_of_adjacency_and_candidates(spark):
+    from sparsegraph.operators.propagation import label_candidates
+    from sparsegraph.plans.component_jobs import component_report_of_adjacency
+
+    adj = spark.createDataFrame([(1, [2]), (2, [1, 7]), (4, [])], "id bigint, neighbors array<bigint>")
+    assert rows(component_report_of_adjacency(adj, 5, "declared")) == [(1, 2), (4, 1)]
+    assert rows(component_report_of_adjacency(adj, 5, "endpoints")) == [(1, 3)]
+    assert rows(component_report_of_adjacency(adj, None)) == [(1, 3), (4, 1)]
+    labels = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, label bigint")
+    arcs = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
+    assert sorted(rows(label_candidates(labels, arcs))) == [(1, 1), (1, 2), (2, 1), (2, 2)]

@@ -138,3 +138,15 @@ def test_edge_list_export_round_trip(spark, scratch, small_dir):
     exported = link_reports.deliveries(links, "src", "dst").where("src is not null and dst is not null")
     from sparsegraph.operators.degree import degree_distribution
     assert sorted(rows(dist)) == sorted(rows(degree_distribution(exported)))
+
+
+def test_path_readers(spark, scratch):
+    from sparsegraph.sources import read_adjacency, read_edges, read_edges_lenient, read_matrix
+
+    write_files(scratch, {"e/a.txt": "1,2\n3,4,x\n", "e2/a.txt": "1,x\n", "a/a.txt": "1,3,2\n1,2\n",
+                          "m/a.txt": "0,0,1.5\n0,0,2\n"})
+    assert sorted(rows(read_edges(spark, os.path.join(scratch, "e")))) == [(1, 2), (3, 4)]
+    assert rows(read_edges(spark, os.path.join(scratch, "e2"))) == []
+    assert rows(read_edges_lenient(spark, os.path.join(scratch, "e2"))) == [(1, None)]
+    assert rows(read_adjacency(spark, os.path.join(scratch, "a"))) == [(1, [2, 3])]
+    assert sorted(rows(read_matrix(spark, os.path.join(scratch, "m")))) == [(0, 0, 1.5), (0, 0, 2.0)]
