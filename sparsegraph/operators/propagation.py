@@ -66,20 +66,20 @@ def propagate_step(state: DataFrame, arcs: DataFrame) -> DataFrame:
 
     Each changed vertex sends its label along its arcs; each vertex keeps the least
     of its label and what it received. ``changed`` marks the vertices that improved.
+    The state and the messages meet in one aggregation by id (one shuffle), which
+    also reduces each vertex's messages to their minimum.
     """
     frontier = state.where("changed").select(F.col("id").alias("src"), F.col("label").alias("sent"))
-    messages = (
-        arcs.join(frontier, "src")
-        .groupBy(F.col("dst").alias("id"))
-        .agg(F.min("sent").alias("received"))
+    messages = arcs.join(frontier, "src").select(
+        F.col("dst").alias("id"), F.col("sent").alias("label"), F.lit(False).alias("own")
     )
-    return (
-        state.join(messages, "id", "left")
-        .select(
-            "id",
-            F.least("label", "received").alias("label"),
-            F.coalesce(F.col("received") < F.col("label"), F.lit(False)).alias("changed"),
-        )
+    own = state.select("id", "label", F.lit(True).alias("own"))
+    merged = own.unionByName(messages).groupBy("id").agg(
+        F.min(F.when(F.col("own"), F.col("label"))).alias("old"),
+        F.min("label").alias("label"),
+    )
+    return merged.where(F.col("old").isNotNull()).select(
+        "id", "label", (F.col("label") < F.col("old")).alias("changed")
     )
 
 
@@ -181,7 +181,8 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
 
     ``sources`` has an ``id`` column; sources have hops 0. Breadth-first over a state
     of all vertices (``hops`` null until reached): each round expands only the
-    vertices reached in the previous round and ends in one checkpoint.
+    vertices reached in the previous round, meets the state in one aggregation by id
+    and ends in one checkpoint.
     """
     arcs = cut_lineage(arcs.select("src", "dst").distinct())
     starts = sources.select("id").distinct().withColumn("start", F.lit(True))
@@ -196,12 +197,15 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
         frontier = state.where(F.col("hops") == hops).select(F.col("id").alias("src"))
-        reached = arcs.join(frontier, "src").select(F.col("dst").alias("id")).distinct()
+        reached = arcs.join(frontier, "src").select(
+            F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("hit")
+        )
         hops += 1
-        step = state.join(reached.withColumn("hit", F.lit(True)), "id", "left").select(
-            "id",
-            F.when(F.col("hops").isNull() & F.col("hit"), F.lit(hops)).otherwise(F.col("hops"))
-            .cast("bigint").alias("hops"),
+        own = state.select("id", "hops", F.lit(False).alias("hit"))
+        step = own.unionByName(reached).groupBy("id").agg(
+            F.min("hops").alias("hops"), F.max("hit").alias("hit")
+        ).select(
+            "id", F.coalesce(F.col("hops"), F.when(F.col("hit"), F.lit(hops))).cast("bigint").alias("hops")
         )
         previous, state = state, cut_lineage(step)
         drop_scratch(previous)
