@@ -3,7 +3,8 @@
 A key that holds a large share of one side's rows sends all of them, and all the
 pairs they make, to one task. ``salted_join`` finds such keys first: the keys with
 at least ``min_rows`` left rows, at most ``most`` of them (the largest), so their
-list is small by construction and broadcasting it is safe at any data size. Left
+list is small by construction: it is read once and applied as a set inside plain
+projections, at any data size. Left
 rows of a hot key are spread over ``buckets`` salt values by a hash of the row;
 right rows of a hot key are copied once per salt value; every other row keeps salt
 0 and joins as usual (adaptive skew-join splitting still applies to it). Joining on
@@ -26,23 +27,23 @@ def hot_keys(left: DataFrame, key: str, min_rows: int = 100_000, most: int = 100
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
                 min_rows: int = 100_000, most: int = 1000,
-                hot: DataFrame | None = None) -> DataFrame:
+                hot: list | None = None) -> DataFrame:
     """Inner equi-join of ``left`` and ``right`` on ``key``, with hot keys salted.
 
-    ``hot`` may hold keys found earlier with ``hot_keys`` (for a left side that is
-    joined many times); otherwise they are found from ``left``.
+    ``hot`` may list keys found earlier (for a left side that is joined many times);
+    otherwise they are found from ``left``. The list holds at most ``most`` values,
+    so it is read once and applied as a set inside plain projections.
     """
     if buckets <= 1:
         return left.join(right, key)
     if hot is None:
-        hot = hot_keys(left, key, min_rows, most)
-    hot = F.broadcast(hot.select(key).withColumn("_hot", F.lit(True)))
-    left_cols = [c for c in left.columns]
-    salted_left = left.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*left_cols), F.lit(buckets))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.join(hot, key, "left").withColumn("_salt", F.explode(copies.cast("array<bigint>"))).drop("_hot")
-    salted_left = salted_left.withColumn("_salt", F.col("_salt").cast("bigint"))
+        hot = [r[0] for r in hot_keys(left, key, min_rows, most).collect()]
+    if not hot:
+        return left.join(right, key)
+    is_hot = F.col(key).isin(hot)
+    salted_left = left.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("bigint")
+    )
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_right = right.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
     return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")
