@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparsegraph.operators.skew import hot_keys, salted_join
 from sparsegraph.session import cut_lineage, drop_scratch, last_saved_round, save_round
 
 POLICIES = ("all", "declared", "endpoints")
@@ -61,16 +62,23 @@ def label_candidates(labels: DataFrame, arcs: DataFrame) -> DataFrame:
     return labels.select("id", F.col("label").alias("msg")).unionByName(sent)
 
 
-def propagate_step(state: DataFrame, arcs: DataFrame) -> DataFrame:
+def hub_sources(arcs: DataFrame) -> list:
+    """Sources with so many arcs that their join with a frontier is salted (at most
+    1000 of them; see ``operators.skew``)."""
+    return [r[0] for r in hot_keys(arcs, "src").collect()]
+
+
+def propagate_step(state: DataFrame, arcs: DataFrame, hubs: list | None = None) -> DataFrame:
     """One synchronous round over ``state (id, label, changed)``.
 
     Each changed vertex sends its label along its arcs; each vertex keeps the least
     of its label and what it received. ``changed`` marks the vertices that improved.
-    The state and the messages meet in one aggregation by id (one shuffle), which
-    also reduces each vertex's messages to their minimum.
+    The arcs of ``hubs`` are spread over many tasks. The state and the messages meet
+    in one aggregation by id (one shuffle), which also reduces each vertex's messages
+    to their minimum.
     """
     frontier = state.where("changed").select(F.col("id").alias("src"), F.col("label").alias("sent"))
-    messages = arcs.join(frontier, "src").select(
+    messages = salted_join(arcs, frontier, "src", hot=hubs or []).select(
         F.col("dst").alias("id"), F.col("sent").alias("label"), F.lit(False).alias("own")
     )
     own = state.select("id", "label", F.lit(True).alias("own"))
@@ -129,6 +137,7 @@ def propagate_labels(
     """
     spark = graph.vertices.sparkSession
     arcs = cut_lineage(graph.arcs.select("src", "dst"))
+    hubs = hub_sources(arcs)
     done, state = 0, None
     if stage is not None:
         done, state = last_saved_round(spark, stage)
@@ -141,7 +150,7 @@ def propagate_labels(
         if (stop_early or rounds is None) and done > 0 and state.where("changed").isEmpty():
             break
         done += 1
-        step = propagate_step(state, arcs)
+        step = propagate_step(state, arcs, hubs)
         if rounds is None and shortcut:
             step = shortcut_step(step, state)
         previous, state = state, save_round(step, stage, done)
@@ -185,6 +194,7 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
     and ends in one checkpoint.
     """
     arcs = cut_lineage(arcs.select("src", "dst").distinct())
+    hubs = hub_sources(arcs)
     starts = sources.select("id").distinct().withColumn("start", F.lit(True))
     ends = arcs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(sources.select("id")).distinct()
     state = cut_lineage(
@@ -197,7 +207,7 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
         frontier = state.where(F.col("hops") == hops).select(F.col("id").alias("src"))
-        reached = arcs.join(frontier, "src").select(
+        reached = salted_join(arcs, frontier, "src", hot=hubs).select(
             F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("hit")
         )
         hops += 1

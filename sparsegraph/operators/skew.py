@@ -40,6 +40,7 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
         hot = [r[0] for r in hot_keys(left, key, min_rows, most).collect()]
     if not hot:
         return left.join(right, key)
+    hot = list(hot)
     is_hot = F.col(key).isin(hot)
     salted_left = left.withColumn(
         "_salt", F.when(is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("bigint")

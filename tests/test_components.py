@@ -183,3 +183,19 @@ def test_component_report_of_adjacency_and_candidates(spark):
     labels = spark.createDataFrame([(1, 1), (2, 2)], "id bigint, label bigint")
     arcs = spark.createDataFrame([(1, 2), (2, 1)], "src bigint, dst bigint")
     assert sorted(rows(label_candidates(labels, arcs))) == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def test_salted_rounds_equal_plain_rounds(spark):
+    from sparsegraph.operators.propagation import propagate_step, start_state
+
+    rng = random.Random(4)
+    # Vertex 0 is a hub: the source of most arcs.
+    arcs = sorted({(0, rng.randrange(1, 400)) for _ in range(900)} | {(rng.randrange(400), rng.randrange(400)) for _ in range(300)})
+    arcs_df = spark.createDataFrame(arcs, "src bigint, dst bigint")
+    verts = spark.createDataFrame([(v,) for v in range(400)], "id bigint")
+    state = start_state(verts)
+    plain = rows(propagate_step(state, arcs_df))
+    salted = rows(propagate_step(state, arcs_df, hubs=[0]))
+    assert sorted(plain) == sorted(salted)
+    hops = hop_distances(arcs_df, spark.createDataFrame([(3,)], "id bigint"))
+    assert dict(rows(hops))[3] == 0
