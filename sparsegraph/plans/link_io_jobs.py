@@ -43,7 +43,7 @@ def run_edge_list_import(spark: SparkSession, input_path: str, table_path: str,
 
 def edge_list_lines(links: DataFrame) -> DataFrame:
     """``(line)``: ``src,dst`` in plain decimal for each delivery with both ends."""
-    d = deliveries(links, "src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    d = deliveries(links, "src", "dst", present=("src", "dst"))
     return d.select(F.concat_ws(",", F.col("src").cast("string"), F.col("dst").cast("string")).alias("line"))
 
 

@@ -20,14 +20,21 @@ from sparsegraph.plans.reference_sql import bounded_label_ctes
 from sparsegraph.sources.tables import read_table
 
 
-def deliveries(links: DataFrame, *columns: str) -> DataFrame:
-    """One row per ``link_id`` with the given columns."""
+def deliveries(links: DataFrame, *columns: str, present: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``link_id`` with the given columns.
+
+    ``present`` names columns that must not be null. Copies of a delivery are equal
+    in every column, so dropping such rows before deduplicating gives the same
+    result, and the filter reaches the Parquet scan.
+    """
+    for name in present:
+        links = links.where(F.col(name).isNotNull())
     return links.select("link_id", *columns).dropDuplicates(["link_id"])
 
 
 def out_degrees(links: DataFrame) -> DataFrame:
     """``(id, degree)``: distinct deliveries per non-null source."""
-    d = deliveries(links, "src").where(F.col("src").isNotNull())
+    d = deliveries(links, "src", present=("src",))
     return d.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
@@ -51,7 +58,7 @@ def link_degree_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_in_degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each in-degree, how many target vertices have it."""
-    d = deliveries(read_table(spark, data_dir, "links"), "dst").where(F.col("dst").isNotNull())
+    d = deliveries(read_table(spark, data_dir, "links"), "dst", present=("dst",))
     return degree_histogram(d.groupBy("dst").agg(F.count("*").alias("degree")))
 
 
@@ -117,8 +124,7 @@ def isolated_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per directed edge: distinct deliveries, first and last event time."""
-    d = deliveries(read_table(spark, data_dir, "links"), "src", "dst", "created_at")
-    d = d.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    d = deliveries(read_table(spark, data_dir, "links"), "src", "dst", "created_at", present=("src", "dst"))
     return d.groupBy("src", "dst").agg(
         F.count("*").alias("deliveries"),
         F.min("created_at").alias("first_created"),
@@ -136,8 +142,7 @@ def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery whose ends both have a node row, with both ends' kind and creation time."""
-    d = deliveries(read_table(spark, data_dir, "links"), "src", "dst")
-    d = d.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    d = deliveries(read_table(spark, data_dir, "links"), "src", "dst", present=("src", "dst"))
     nodes = read_table(spark, data_dir, "nodes").select(F.col("node_id").alias("id"), "kind", "created_at")
     t = triplets(nodes, d)
     return t.select(

@@ -40,7 +40,7 @@ def approx_heavy_sources(spark: SparkSession, data_dir: str, report_at: float =
     map side) and the total is a scalar subquery over those counts, so every share is
     exact. Reporting at 0.75 % keeps every source at 1 % or more and none below 0.5 %.
     """
-    counts = deliveries(read_table(spark, data_dir, "links"), "src").where(F.col("src").isNotNull())
+    counts = deliveries(read_table(spark, data_dir, "links"), "src", present=("src",))
     per_source = counts.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("n"))
     total = per_source.select(F.sum("n")).scalar()
     share = F.col("n") / total

@@ -32,3 +32,4 @@ def test_matrix_filter_and_projection_reach_the_scan(spark, small_dir):
 def test_link_reports_read_only_needed_columns(spark, small_dir):
     text = plan_text(link_reports.link_out_degree(spark, small_dir))
     assert "ReadSchema: struct<link_id:bigint,src:bigint>" in text
+    assert "PushedFilters: [IsNotNull(src)]" in text
