@@ -32,7 +32,7 @@ def undirected(pairs):
     return adj
 
 
-# ten vertices, nine undirected edges listed from both ends.
+# A small worked example: ten vertices, nine undirected edges listed from both ends.
 SMALL = undirected([(0, 8), (0, 9), (1, 3), (1, 4), (1, 6), (2, 3), (2, 4), (5, 6), (6, 7)])
 
 
@@ -43,7 +43,7 @@ def test_small_graph_five_rounds_and_converged(spark):
 
 
 def test_path_splits_after_five_rounds(spark):
-    # X1: path 0-1-...-8
+    # A path 0-1-...-8 listed from both ends.
     inp = adjacency(spark, both_ways(undirected([(i, i + 1) for i in range(8)])))
     graph = inp.graph("all")
     assert sizes(propagate_labels(graph, rounds=5)) == [(0, 6), (1, 1), (2, 1), (3, 1)]
@@ -52,7 +52,7 @@ def test_path_splits_after_five_rounds(spark):
 
 
 def test_vertex_policies(spark):
-    # X2: 1,2 / 2,1,7 / 4  (4 isolated, 7 without a line)
+    # Lines 1,2 / 2,1,7 / 4: vertex 4 is isolated, 7 has no line of its own.
     inp = adjacency(spark, ["1,2", "2,1,7", "4"])
     assert sizes(propagate_labels(inp.graph("declared"))) == [(1, 2), (4, 1)]
     assert sizes(propagate_labels(inp.graph("endpoints"))) == [(1, 3)]
@@ -60,20 +60,20 @@ def test_vertex_policies(spark):
 
 
 def test_one_way_arc_is_not_symmetrized_except_for_components(spark):
-    # X3: 1 / 2,1
+    # Lines 1 / 2,1: an arc listed from one end only.
     inp = adjacency(spark, ["1", "2,1"])
     assert sizes(propagate_labels(inp.graph("all"))) == [(1, 1), (2, 1)]
     assert sizes(connected_components(inp.arcs, inp.graph("all").vertices)) == [(1, 2)]
 
 
 def test_repeated_vertex_lines_pool(spark):
-    # X4
+    # Vertex 1 is split over two lines.
     inp = adjacency(spark, ["1,2", "1,3", "2,1", "3,1"])
     assert sizes(propagate_labels(inp.graph("all"))) == [(1, 3)]
 
 
 def test_wide_ids(spark):
-    # X8
+    # Ids beyond 32 bits and below zero.
     inp = adjacency(spark, ["-5,4294967296", "4294967296,-5"])
     assert sizes(propagate_labels(inp.graph("all"))) == [(-5, 2)]
 

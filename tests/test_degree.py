@@ -1,4 +1,4 @@
-"""Degree operators on the small reference graph and edge cases."""
+"""Degree operators on a small worked example and edge cases."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from sparsegraph.operators.degree import (
     out_degree,
 )
 
-# 31 edges on nodes 8..15, six self-loops.
+# A small worked example: 31 edges on nodes 8..15, six self-loops.
 SMALL_GRAPH = {
     8: [8, 9, 10, 11, 12, 13, 14], 9: [8, 9, 10, 11, 12], 10: [8, 12, 14], 11: [8, 11],
     12: [8, 10, 12, 15], 13: [8, 11, 12, 13, 15], 14: [8, 12, 13], 15: [14, 15],
@@ -32,7 +32,7 @@ def test_small_graph_distribution(spark):
 
 
 def test_duplicates_and_self_loops_count(spark):
-    # X5: 1,2 / 1,2 / 1,1 / 3,2
+    # Edges 1,2 / 1,2 / 1,1 / 3,2: a repeat and a self-loop.
     e = edges_df(spark, [(1, 2), (1, 2), (1, 1), (3, 2)])
     assert sorted(rows(out_degree(e))) == [(1, 3), (3, 1)]
     assert sorted(rows(degree_distribution(e))) == [(1, 1), (3, 1)]

@@ -9,7 +9,7 @@ from conftest import rows
 
 from sparsegraph.operators.matrix import chain_product, inner_index_load, matrix_multiply, order_cells
 
-# M (4x3) and N (3x3), zero-based; None marks an absent cell.
+# A small worked example: M (4x3) and N (3x3), zero-based; None marks an absent cell.
 M = [[5, -3, -1], [3, -2, 4], [1, None, 6], [-4, 2, 7]]
 N = [[5, -3, -1], [3, 8, -2], [9, 4, None]]
 PRODUCT = [[7, -43, 1], [45, -9, 1], [59, 21, -1], [49, 56, 0]]
@@ -27,7 +27,7 @@ def test_small_product_keeps_the_zero_cell(spark):
 
 
 def test_duplicates_add_and_unmatched_cells_vanish(spark):
-    # X7
+    # Repeated coordinates of M, and an M cell whose inner index N lacks.
     m = spark.createDataFrame([(0, 0, 1.0), (0, 0, 2.0), (1, 5, 9.0)], "i bigint, j bigint, v double")
     n = spark.createDataFrame([(0, 0, 4.0)], "i bigint, j bigint, v double")
     assert rows(matrix_multiply(m, n)) == [(0, 0, 12.0)]

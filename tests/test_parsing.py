@@ -59,7 +59,7 @@ def test_edge_reader_rejects_whole_files(spark):
 
 
 def test_lenient_reader_keeps_bad_fields_as_null(spark):
-    # X6: 1,2 / 1,x / 2, / y,3
+    # Lines: 1,2 / 1,x / 2, / y,3
     lines = _lines(spark, [("a", 1, "1,2"), ("a", 2, "1,x"), ("a", 3, "2,"), ("a", 4, "y,3"), ("a", 5, " ")])
     got = sorted(rows(lenient_edge_lines(lines).select("src", "dst")), key=str)
     assert got == sorted([(1, 2), (1, None), (2, None), (None, 3)], key=str)
