@@ -97,7 +97,7 @@ def merged_days(spark: SparkSession, table: str) -> list[str]:
     return sorted(d for d in days if is_complete(spark, f"{table.rstrip('/')}/day={d}"))
 
 
-def merge_day(links: DataFrame, table: str, day: str) -> bool:
+def merge_day(links: DataFrame, table: str, day: str, done: list[str] | None = None) -> bool:
     """Insert the deliveries ingested on ``day`` (UTC, ``YYYY-MM-DD``) whose ``link_id``
     the table lacks. A day already merged is skipped, so rerunning it changes nothing.
     Returns whether the day was merged now.
@@ -110,7 +110,7 @@ def merge_day(links: DataFrame, table: str, day: str) -> bool:
     be read.
     """
     spark = links.sparkSession
-    if day in merged_days(spark, table):
+    if day in (merged_days(spark, table) if done is None else done):
         return False
     batch = links.where(F.to_date("ingested_at") == F.lit(day).cast("date")).select(*LINK_COLUMNS)
     batch.dropDuplicates(["link_id"]).write.mode("overwrite").parquet(f"{table.rstrip('/')}/day={day}")
@@ -119,9 +119,11 @@ def merge_day(links: DataFrame, table: str, day: str) -> bool:
 
 def merge_days(links: DataFrame, table: str, days: list[str]) -> DataFrame:
     """Merge the given days in order; days already merged are skipped, so a stopped run
-    resumes at the first unmerged day. Returns the table."""
+    resumes at the first unmerged day. The table is listed once. Returns the table."""
+    done = merged_days(links.sparkSession, table)
     for day in days:
-        merge_day(links, table, day)
+        if merge_day(links, table, day, done):
+            done.append(day)
     return read_merged(links.sparkSession, table)
 
 

@@ -150,3 +150,15 @@ def test_path_readers(spark, scratch):
     assert rows(read_edges_lenient(spark, os.path.join(scratch, "e2"))) == [(1, None)]
     assert rows(read_adjacency(spark, os.path.join(scratch, "a"))) == [(1, [2, 3])]
     assert sorted(rows(read_matrix(spark, os.path.join(scratch, "m")))) == [(0, 0, 1.5), (0, 0, 2.0)]
+
+
+def test_daily_merge_is_idempotent_and_resumes(spark, scratch, small_dir):
+    links = spark.read.parquet(os.path.join(small_dir, "links.parquet"))
+    days = link_io_jobs.ingest_days(links)
+    table = os.path.join(scratch, "merged")
+    # A stopped run: only some days, one of them twice and out of order.
+    link_io_jobs.merge_days(links, table, [days[3], days[1], days[3]])
+    assert link_io_jobs.merged_days(spark, table) == sorted([days[1], days[3]])
+    assert not link_io_jobs.merge_day(links, table, days[1])
+    full = link_io_jobs.merge_days(links, table, list(reversed(days)) + days[:2])
+    assert full.count() == links.select("link_id").distinct().count() == full.select("link_id").distinct().count()
