@@ -195,7 +195,8 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
     """
     arcs = cut_lineage(arcs.select("src", "dst").distinct())
     hubs = hub_sources(arcs)
-    starts = sources.select("id").distinct().withColumn("start", F.lit(True))
+    sources = cut_lineage(sources.select("id").distinct())
+    starts = sources.withColumn("start", F.lit(True))
     ends = arcs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(sources.select("id")).distinct()
     state = cut_lineage(
         ends.join(starts, "id", "left").select(
