@@ -47,12 +47,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 
 def fair_queue(
-    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17
+    docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 17, keep: tuple[str, ...] = ("*",)
 ) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target`` and ``finish_times`` in a struct ``queue``.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``; all its columns stay, also one
-    named ``queue``, whose place the struct then takes. Size is the number of words (none
+    ``docs`` has ``doc_id``, ``text`` and ``source``; the columns in ``keep`` stay. Size is the number of words (none
     for a null or empty text). ``finish_times`` has one virtual finish time for each time
     the mix takes the document: none if the mix ends before its turn, at most ``most``. A
     document is in if at least half of it lies before time 1, so a source misses its target
@@ -62,7 +61,7 @@ def fair_queue(
     if most < share:
         raise ValueError("sources can't give more than most times their words")
     sized = docs.select(
-        F.struct("*").alias("doc"), F.coalesce("source", F.lit("")).alias("source_name"), F.col("source").isNull().alias("no_source"),
+        F.struct(*keep).alias("doc"), F.coalesce("source", F.lit("")).alias("source_name"), F.col("source").isNull().alias("no_source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")).alias("turn"), F.xxhash64("text").alias("tie"),
     )
@@ -88,7 +87,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     of virtual finish time. Options are those of ``fair_queue``. Documents without words
     are not part of a mix."""
     names = [c for c in docs.columns]
-    queued = fair_queue(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source"), **options)
+    queued = fair_queue(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source"), keep=("doc",), **options)
     taken = queued.select("doc", F.explode("queue.finish_times").alias("finish"))
     return taken.orderBy("finish").select(*[F.col("doc").getField(c).alias(c) for c in names])
 
@@ -96,7 +95,7 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document a mix takes whose sources weigh 5, 2 and 1 in turn
     and that has one and a half times all words; no document comes in more than twice."""
-    queued = fair_queue(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"))
+    queued = fair_queue(read_table(spark, data_dir, "documents").select("doc_id", "text", "source"), keep=("doc_id",))
     queue = F.col("queue")
     taken = queue["size"] * F.size(queue["finish_times"])
     return queued.select("doc_id", queue["size"].alias("size"), queue["source_size"].alias("source_size"), queue["target"].alias("target"), taken.alias("taken"))
