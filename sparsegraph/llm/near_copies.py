@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sparsegraph.llm.sums import BLOCKS, add_blocks, block_rows, gathered
 from sparsegraph.llm.words import blocks, mix, shingle_sets, utf8, words
 from sparsegraph.operators.components import connected_components
-from sparsegraph.session import cut_lineage
+from sparsegraph.session import cut_lineage, release_scratch
 from sparsegraph.sources.tables import read_table
 
 #: A shingle is frequent if one document in so many holds it.
@@ -202,7 +202,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Meeting points of two nodes or more, with one of them as the centre.
     points = index.where("node is not null").select(F.explode("points").alias("point"), "node")
     shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last").drop("last"))
+    release_scratch(docs.sparkSession)
     met = cut_lineage(points.join(shared, "point").distinct())
+    release_scratch(docs.sparkSession)
     nodes = cut_lineage(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
 
     def links(pairs: DataFrame) -> DataFrame:
