@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage, drop_scratch
+from sparsegraph.session import cut_lineage, drop_scratch, store_state
 
 _MERGES = {"min": F.min, "max": F.max, "sum": F.sum}
 
@@ -59,19 +59,22 @@ def pregel(
     update: Callable[[Column, Column], Column],
     max_supersteps: int = 20,
     active: str = "either",
+    to_end: bool = False,
 ) -> DataFrame:
     """``(id, attr)`` after running the vertex program.
 
     ``vertices`` has ``id`` and ``attr``; ``edges`` has ``src``, ``dst`` and any
     attributes, available to ``send`` through the ``edge`` struct. After the first
     superstep an edge is evaluated when its source (``active="out"``) or either end
-    (``active="either"``) received a message in the previous superstep.
+    (``active="either"``) received a message in the previous superstep. The program ends
+    when no message is sent or after ``max_supersteps``; with ``to_end`` the latter raises, so
+    no half-finished state is taken for a result.
     """
     if active not in ("out", "either"):
         raise ValueError("active must be 'out' or 'either'")
     edge_cols = edges.columns
     edges = cut_lineage(edges)
-    state = cut_lineage(
+    state = store_state(
         vertices.select("id", update(F.col("attr"), initial).alias("attr"), F.lit(True).alias("active"))
     )
     for _ in range(max_supersteps):
@@ -87,13 +90,16 @@ def pregel(
             .where(F.col("_sa") | F.col("_da"))
             .select("src", "edge", "dst")
         )
-        messages = cut_lineage(merge_messages(send_messages(trip, send), merge))
+        messages = store_state(merge_messages(send_messages(trip, send), merge))
         if messages.isEmpty():
             drop_scratch(messages)
             break
-        previous, state = state, cut_lineage(apply_messages(state, messages, update))
+        previous, state = state, store_state(apply_messages(state, messages, update))
         drop_scratch(messages)
         drop_scratch(previous)
+    else:
+        if to_end:
+            raise RuntimeError(f"messages were still sent after {max_supersteps} supersteps")
     return state.select("id", "attr")
 
 

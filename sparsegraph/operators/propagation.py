@@ -140,7 +140,7 @@ def propagate_labels(
     hubs = hub_sources(arcs)
     done, state = 0, None
     if stage is not None:
-        done, state = last_saved_round(spark, stage)
+        done, state = last_saved_round(spark, stage, rounds)
     if state is None:
         state = save_round(start_state(graph.vertices), stage, 0)
     if on_round is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsegraph.plans.link_reports import deliveries
-from sparsegraph.session import checkpoint_dir, is_complete, list_folders
+from sparsegraph.session import checkpoint_dir, cut_lineage, is_complete, list_folders
 from sparsegraph.sources.sinks import write_lines
 from sparsegraph.sources.tables import read_table
 from sparsegraph.sources.text import Checked, edge_lines, read_text_lines
@@ -99,8 +99,8 @@ def merged_days(spark: SparkSession, table: str) -> list[str]:
 
 def merge_day(links: DataFrame, table: str, day: str, done: list[str] | None = None) -> bool:
     """Insert the deliveries ingested on ``day`` (UTC, ``YYYY-MM-DD``) whose ``link_id``
-    the table lacks. A day already merged is skipped, so rerunning it changes nothing.
-    Returns whether the day was merged now.
+    the table lacks. A day merged before gains the deliveries that have come since, so
+    rerunning it without any changes nothing. Returns whether the table changed.
 
     The table is a folder of per-day parts; a part is written whole (Spark commits
     it with ``_SUCCESS``) or not at all, so a stopped merge is redone on the next run.
@@ -110,20 +110,24 @@ def merge_day(links: DataFrame, table: str, day: str, done: list[str] | None = N
     be read.
     """
     spark = links.sparkSession
-    if day in (merged_days(spark, table) if done is None else done):
+    part = f"{table.rstrip('/')}/day={day}"
+    batch = links.where(F.to_date("ingested_at") == F.lit(day).cast("date")).select(*LINK_COLUMNS).dropDuplicates(["link_id"])
+    if day not in (merged_days(spark, table) if done is None else done):
+        batch.write.mode("overwrite").parquet(part)
+        return True
+    new = cut_lineage(batch.join(spark.read.parquet(part).select("link_id"), "link_id", "left_anti").select(*LINK_COLUMNS))
+    if new.isEmpty():
         return False
-    batch = links.where(F.to_date("ingested_at") == F.lit(day).cast("date")).select(*LINK_COLUMNS)
-    batch.dropDuplicates(["link_id"]).write.mode("overwrite").parquet(f"{table.rstrip('/')}/day={day}")
+    new.write.mode("append").parquet(part)
     return True
 
 
 def merge_days(links: DataFrame, table: str, days: list[str]) -> DataFrame:
-    """Merge the given days in order; days already merged are skipped, so a stopped run
-    resumes at the first unmerged day. The table is listed once. Returns the table."""
+    """Merge the given days in order; of days merged before only new deliveries are added. The
+    table is listed once. Returns the table."""
     done = merged_days(links.sparkSession, table)
     for day in days:
-        if merge_day(links, table, day, done):
-            done.append(day)
+        merge_day(links, table, day, done)
     return read_merged(links.sparkSession, table)
 
 

@@ -181,7 +181,7 @@ def link_bounded_components(spark: SparkSession, data_dir: str, rounds: int = 5)
     return component_sizes(propagate_labels(graph, rounds=rounds, stop_early=True))
 
 
-def link_hops_program(spark: SparkSession, data_dir: str, max_supersteps: int = 50) -> DataFrame:
+def link_hops_program(spark: SparkSession, data_dir: str, max_supersteps: int = 100_000) -> DataFrame:
     """Hops from the busiest source as a Pregel vertex program over the link graph.
 
     Every vertex starts unreached (null); the source gets 0 from the initial message;
@@ -203,6 +203,7 @@ def link_hops_program(spark: SparkSession, data_dir: str, max_supersteps: int =
         ),
         merge="min",
         update=lambda attr, msg: F.least(attr, msg),
+        to_end=True,
         max_supersteps=max_supersteps,
         active="out",
     )

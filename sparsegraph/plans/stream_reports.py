@@ -11,7 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparsegraph.session import checkpoint_dir
+from sparsegraph.session import checkpoint_dir, is_folder
+from sparsegraph.sources.tables import table_path
 from sparsegraph.streaming import link_stream
 
 
@@ -20,6 +21,10 @@ def _work_dir(spark: SparkSession, name: str) -> str:
 
 
 def _links_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as a stream, whether it is one file or a folder of files."""
+    table = table_path(data_dir, "links")
+    if is_folder(spark, table):
+        return link_stream.open_link_stream(spark, table)
     return link_stream.open_link_stream(spark, data_dir, name_glob="links.parquet")
 
 

@@ -3,7 +3,9 @@ folder that iterative operators use to cut lineage."""
 
 from __future__ import annotations
 
+import gc
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +24,7 @@ def local_session(app: str = "sparsegraph", cores: str = "*", partitions: int =
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -64,9 +67,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_state(df: DataFrame) -> DataFrame:
+    """Write the state of an iteration to a new Parquet folder beside the checkpoints and read it back.
+
+    Unlike a checkpoint, the copy has its real size for Spark's planner, which otherwise
+    multiplies its estimates in every round that joins a state with itself.
+    """
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/state-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored._state_path = path
+    return stored
+
+
 def drop_scratch(df: DataFrame) -> None:
-    """Forget a superseded checkpointed state (its files go with the session's cleaner)."""
-    df.unpersist(blocking=False)
+    """Delete the folder of a superseded state that ``store_state`` wrote; leave anything else."""
+    path = df.__dict__.pop("_state_path", None)
+    if path:
+        hpath, fs = _hadoop_path(df.sparkSession, path)
+        fs.delete(hpath, True)
+
+
+def release_scratch(spark: SparkSession) -> None:
+    """Let Spark's cleaner delete shuffle files and checkpoints that nothing refers to any more.
+
+    The cleaner acts when the JVM collects garbage, which a long job with little garbage
+    may not do before its old shuffle files fill the disks.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -86,6 +115,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a folder."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path``; empty when it does not exist."""
     hpath, fs = _hadoop_path(spark, path)
@@ -97,22 +132,22 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
 def save_round(state: DataFrame, stage: str | None, k: int) -> DataFrame:
     """Cut the lineage of an iteration's state after round ``k``.
 
-    Without a stage folder this is a reliable checkpoint. With one, the state is
+    Without a stage folder this is a scratch folder of its own, which ``drop_scratch`` deletes. With one, the state is
     written to ``stage/round=k`` and read back, so a later run can resume from it.
     """
     if stage is None:
-        return cut_lineage(state)
+        return store_state(state)
     path = f"{stage.rstrip('/')}/round={k}"
     state.write.mode("overwrite").parquet(path)
     return state.sparkSession.read.parquet(path)
 
 
-def last_saved_round(spark: SparkSession, stage: str) -> tuple[int, DataFrame | None]:
-    """The highest round with a complete saved state under ``stage``, and that state."""
+def last_saved_round(spark: SparkSession, stage: str, most: int | None = None) -> tuple[int, DataFrame | None]:
+    """The highest round (up to ``most``) with a complete saved state under ``stage``, and that state."""
     rounds = sorted(
         int(name.split("=", 1)[1]) for name in list_folders(spark, stage) if name.startswith("round=")
     )
-    for k in reversed(rounds):
+    for k in reversed([r for r in rounds if most is None or r <= most]):
         path = f"{stage.rstrip('/')}/round={k}"
         if is_complete(spark, path):
             return k, spark.read.parquet(path)

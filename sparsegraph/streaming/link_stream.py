@@ -166,7 +166,8 @@ def hourly_link_counts(stream: DataFrame, work_dir: str, once: bool = True):
     an hour arrive, however late. Deliveries and (hour, source) pairs are made unique
     by one stateful deduplication; an hour's counts are upserted into ``work_dir/hourly``."""
     table = _sub(work_dir, "hourly")
-    hour = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
+    # Taking minutes and seconds off keeps the session's time zone out of it.
+    hour = F.expr("created_at - make_dt_interval(0, 0, minute(created_at), extract(SECOND FROM created_at))")
     keys = stream.select(
         hour.alias("hour"),
         F.explode(
