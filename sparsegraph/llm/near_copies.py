@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sparsegraph.llm.sums import BLOCKS, add_blocks, block_rows, gathered
 from sparsegraph.llm.words import blocks, mix, shingle_sets, utf8, words
 from sparsegraph.operators.components import connected_components
-from sparsegraph.session import cut_lineage, release_scratch
+from sparsegraph.session import cut_lineage, drop_scratch, release_scratch, store_state
 from sparsegraph.sources.tables import read_table
 
 #: A shingle is frequent if one document in so many holds it.
@@ -197,31 +197,40 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     found = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(frequent_here, "shingle bigint, n bigint")
     often = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") * FREQUENT >= docs.count()).select("shingle").toPandas()
-    index = cut_lineage(indexed(docs, np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)), percent))
+    index = store_state(indexed(docs, np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)), percent))
 
     # Meeting points of two nodes or more, with one of them as the centre.
     points = index.where("node is not null").select(F.explode("points").alias("point"), "node")
     shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last").drop("last"))
     release_scratch(docs.sparkSession)
-    met = cut_lineage(points.join(shared, "point").distinct())
+    met = store_state(points.join(shared, "point").distinct())
+    nodes = store_state(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
+    ids = store_state(index.select("doc_id", "n_shingles", "node"))
+    drop_scratch(index)
     release_scratch(docs.sparkSession)
-    nodes = cut_lineage(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("shape").alias(f"shape_{k}")) for k in "ab")
         sized = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        return cut_lineage(verified(docs, cut_lineage(possible(sized, percent)), percent))
+        near = cut_lineage(possible(sized, percent))
+        release_scratch(docs.sparkSession)
+        found = cut_lineage(verified(docs, near, percent))
+        release_scratch(docs.sparkSession)
+        return found
 
-    tried = met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    tried = store_state(met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct())
     edges = links(tried)
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
 
     # Where several groups still meet, nodes outside the largest are compared with all others.
-    grouped = cut_lineage(met.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    grouped = store_state(met.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    drop_scratch(met)
     most = grouped.groupBy("point", "group").agg(F.count("*").alias("n")).groupBy("point").agg(
         F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")
     ).where("groups > 1")
-    split = cut_lineage(grouped.join(cut_lineage(most), "point"))
+    split = store_state(grouped.join(store_state(most), "point"))
+    drop_scratch(grouped)
+    release_scratch(docs.sparkSession)
     outside = split.where(F.col("group") != F.col("largest")).select("point", F.col("node").alias("x"), F.col("group").alias("group_x"))
     across = outside.join(split.select("point", F.col("node").alias("y"), "group"), "point").where("group_x <> group")
     rest = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
@@ -229,11 +238,11 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
     named = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
-    first = index.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    first = ids.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     least = cut_lineage(first.join(named, "node"))
     smallest = cut_lineage(least.groupBy("group").agg(F.min("first").alias("component_id")))
     labels = cut_lineage(least.join(smallest, "group").select("node", "component_id"))
-    return index.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
+    return ids.join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
