@@ -186,6 +186,30 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
 
 
+def meetings(index: DataFrame) -> DataFrame:
+    """``(point, node, centre)``: meeting points of two nodes or more, with one of them as the centre."""
+    points = index.where("node is not null").select(F.explode("points").alias("point"), "node")
+    shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last").drop("last"))
+    release_scratch(index.sparkSession)
+    return cut_lineage(points.join(shared, "point").distinct())
+
+
+def untried(met: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs (``a``, ``b``) that meet but are still in different groups of ``edges``.
+
+    At each point, nodes outside its largest group are paired with all others.
+    """
+    groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
+    grouped = cut_lineage(met.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    most = grouped.groupBy("point", "group").agg(F.count("*").alias("n")).groupBy("point").agg(
+        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")
+    ).where("groups > 1")
+    split = cut_lineage(grouped.join(cut_lineage(most), "point"))
+    outside = split.where(F.col("group") != F.col("largest")).select("point", F.col("node").alias("x"), F.col("group").alias("group_x"))
+    across = outside.join(split.select("point", F.col("node").alias("y"), "group"), "point").where("group_x <> group")
+    return across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``docs``.
 
@@ -199,32 +223,22 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     often = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") * FREQUENT >= docs.count()).select("shingle").toPandas()
     index = cut_lineage(indexed(docs, np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)), percent))
 
-    # Meeting points of two nodes or more, with one of them as the centre.
-    points = index.where("node is not null").select(F.explode("points").alias("point"), "node")
-    shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last").drop("last"))
-    release_scratch(docs.sparkSession)
-    met = cut_lineage(points.join(shared, "point").distinct())
+    met = meetings(index)
     release_scratch(docs.sparkSession)
     nodes = cut_lineage(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("shape").alias(f"shape_{k}")) for k in "ab")
         sized = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        return cut_lineage(verified(docs, cut_lineage(possible(sized, percent)), percent))
+        near = cut_lineage(possible(sized, percent))
+        release_scratch(docs.sparkSession)
+        return cut_lineage(verified(docs, near, percent))
 
     tried = met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     edges = links(tried)
-    groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
-
-    # Where several groups still meet, nodes outside the largest are compared with all others.
-    grouped = cut_lineage(met.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
-    most = grouped.groupBy("point", "group").agg(F.count("*").alias("n")).groupBy("point").agg(
-        F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")
-    ).where("groups > 1")
-    split = cut_lineage(grouped.join(cut_lineage(most), "point"))
-    outside = split.where(F.col("group") != F.col("largest")).select("point", F.col("node").alias("x"), F.col("group").alias("group_x"))
-    across = outside.join(split.select("point", F.col("node").alias("y"), "group"), "point").where("group_x <> group")
-    rest = across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+    rest = cut_lineage(untried(met, edges).join(tried, ["a", "b"], "left_anti"))
+    # What led to these pairs can be deleted before whole sets are shuffled.
+    del met, tried
     edges = edges.unionByName(links(rest))
 
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
