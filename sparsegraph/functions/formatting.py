@@ -59,6 +59,7 @@ DEGREE_COUNT_FIRST = layout(("num_nodes", "degree"), ",")
 CELL_COMMA = layout(("i", "j", "v"), ",")
 CELL_SPACE = layout(("i", "j", "v"), " ")
 CELL_KEY_TAB = layout(("i", "j", "v"), (",", "\t"))
+RANK_TAB = layout(("id", "rank"), "\t")
 COMPONENT_TAB = layout(("label", "size"), "\t")
 COMPONENT_SPACE = layout(("label", "size"), " ")
 COMPONENT_TUPLE = layout(("label", "size"), ",", prefix="(", suffix=")")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsegraph.operators.skew import salted_join
+from sparsegraph.session import store_state
 
 
 def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
@@ -60,6 +61,33 @@ def chain_product(*matrices: DataFrame) -> DataFrame:
     return result
 
 
+def row_block_load(m: DataFrame, n: DataFrame, block_size: int = 1000) -> DataFrame:
+    """``(block, products, cells)``: partial products and output cells of M x N per block of output rows.
+
+    Products are counted from the cells on each side. Output cells need the join, of distinct coordinates only.
+    """
+    block = F.expr(f"i div {block_size} - if(i % {block_size} < 0, 1, 0)")
+    per_k = n.groupBy(F.col("i").alias("k")).agg(F.count("*").alias("n"))
+    rows = m.groupBy(block.alias("block"), F.col("j").alias("k")).agg(F.count("*").alias("m"))
+    products = rows.join(per_k, "k").groupBy("block").agg(F.sum(F.col("m") * F.col("n")).alias("products"))
+    m, n = (side.select("i", "j").distinct().withColumn("v", F.lit(1)) for side in (m, n))
+    cells = sum_cells(partial_products(m, n)).groupBy(block.alias("block")).agg(F.count("*").alias("cells"))
+    return products.join(cells, "block")
+
+
+def column_similarity(m: DataFrame) -> DataFrame:
+    """``(a, b, shared, similarity)``: cosine similarity of every two columns with cells in the same row.
+
+    Repeated coordinates add up; columns of length 0 are left out.
+    """
+    cells = m.groupBy("i", "j").agg(F.sum("v").alias("v"))
+    lengths = cells.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length")).where("length > 0")
+    unit = store_state(cells.join(lengths, "j").select("i", "j", (F.col("v") / F.col("length")).alias("v")))
+    left, right = (unit.select("i", F.col("j").alias(k), F.col("v").alias(f"v_{k}")) for k in "ab")
+    pairs = salted_join(left, right, "i").where("a < b")
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.sum(F.col("v_a") * F.col("v_b")).alias("similarity"))
+
+
 def order_cells(matrix: DataFrame, descending: bool = False) -> DataFrame:
     """Row-major order: by ``i`` then ``j``, ascending unless ``descending``."""
     return matrix.orderBy(["i", "j"], ascending=not descending)

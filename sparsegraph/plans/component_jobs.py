@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparsegraph.functions import formatting
 from sparsegraph.operators.components import component_sizes, connected_components
-from sparsegraph.operators.graph import adjacency_to_edges, undirected_pairs
+from sparsegraph.operators.graph import adjacency_to_edges, symmetric_arcs, undirected_pairs
 from sparsegraph.operators.pregel import min_label_program
 from sparsegraph.operators.propagation import (
     Graph,
@@ -26,7 +26,8 @@ from sparsegraph.operators.propagation import (
     propagate_labels,
 )
 from sparsegraph.plans.reference_sql import bounded_label_ctes
-from sparsegraph.sources.sinks import write_text
+from sparsegraph.session import store_state
+from sparsegraph.sources.sinks import write_lines, write_text
 from sparsegraph.sources.tables import read_table
 from sparsegraph.sources.text import adjacency_lines, pooled_adjacency, read_text_lines
 from sparsegraph.sources.text_sql import ACCEPTED_ADJACENCY_SQL
@@ -164,19 +165,35 @@ def component_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _table_input(spark, data_dir)
     labels = converged_labels(inp)
     roots = labels.where(F.col("id") == F.col("label")).select("id")
-    both_ways = undirected_pairs(inp.arcs)
-    arcs = both_ways.select(F.col("u").alias("src"), F.col("v").alias("dst")).unionByName(
-        both_ways.select(F.col("v").alias("src"), F.col("u").alias("dst"))
-    )
-    hops = hop_distances(arcs, roots)
+    hops = hop_distances(symmetric_arcs(inp.arcs), roots)
     return labels.join(hops, "id").groupBy("label").agg(
         F.count("*").alias("size"), F.max("hops").alias("depth")
     )
 
 
+def component_diameter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds on every component's undirected diameter, from two breadth-first searches.
+
+    The first starts at each component's least id. The second starts at the vertex that is
+    furthest from it, whose greatest distance is a lower bound."""
+    inp = _table_input(spark, data_dir)
+    labels = store_state(converged_labels(inp))
+    arcs = store_state(symmetric_arcs(inp.arcs))
+    first = labels.join(hop_distances(arcs, labels.where("id = label").select("id")), "id")
+    depths = store_state(first.groupBy("label").agg(
+        F.count("*").alias("size"), F.max("hops").alias("depth"),
+        F.max_by("id", F.struct("hops", -F.col("id").cast("decimal(20,0)"))).alias("furthest"),
+    ))
+    second = labels.join(hop_distances(arcs, depths.select(F.col("furthest").alias("id"))), "id")
+    lower = second.groupBy("label").agg(F.max("hops").alias("lower"))
+    return depths.join(lower, "label").select(
+        "label", "size", "lower", F.least(2 * F.col("depth"), F.col("size") - 1).alias("upper")
+    )
+
+
 def directed_reach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propagation to the fixed point along arcs as listed: the least id reaching each vertex."""
-    return propagate_labels(_table_input(spark, data_dir).graph("all"), rounds=None)
+    return propagate_labels(_table_input(spark, data_dir).graph("all"), rounds=None, shortcut=True)
 
 
 def component_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +261,18 @@ def adjacency_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_adjacency(_table_input(spark, data_dir).rows)
 
 
+def mutual_adjacency(inp: AdjacencyInput) -> DataFrame:
+    """``(id, neighbors)``: every vertex once, with all ids it has an arc to or from, ascending."""
+    back = inp.arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    arcs = inp.arcs.unionByName(back).unionByName(inp.declared.select(F.col("id").alias("src"), F.lit(None).alias("dst")))
+    return arcs.distinct().groupBy(F.col("src").alias("id")).agg(F.sort_array(F.collect_list("dst")).alias("neighbors"))
+
+
+def adjacency_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjacency lists with every edge listed from both ends and one row per vertex."""
+    return mutual_adjacency(_table_input(spark, data_dir))
+
+
 # Batch entry points over text folders.
 
 
@@ -308,8 +337,25 @@ def run_adjacency_import(spark: SparkSession, input_path: str, table_path: str,
     return spark.read.parquet(table_path)
 
 
+def run_adjacency_repair(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Rewrite adjacency text so that every edge is listed from both ends and every vertex
+    has one line ``id,n1,n2,...``; replaces what an earlier run wrote to ``output_path``."""
+    inp = _read(spark, input_path)
+    _write_rejected(inp, output_path)
+    repaired = mutual_adjacency(inp)
+    write_lines(repaired.select(F.concat_ws(",", F.col("id").cast("string"), F.col("neighbors").cast("array<string>"))), output_path)
+    return repaired
+
+
 # Reference SQL (DuckDB), used by tests to check the reports.
 
+ADJACENCY_REPAIR_SQL = f"""
+WITH {ACCEPTED_ADJACENCY_SQL},
+listed AS (SELECT id, unnest(nbrs) AS other FROM adj_rows),
+ends AS (SELECT id, other FROM listed UNION SELECT other, id FROM listed UNION SELECT id, NULL FROM adj_rows)
+SELECT id, coalesce(list_sort(list(other) FILTER (other IS NOT NULL)), []) AS neighbors FROM ends GROUP BY id
+"""
+
 _ALL = f"""
 {ACCEPTED_ADJACENCY_SQL},
 {bounded_label_ctes(5, "vertices", "arcs")}"""

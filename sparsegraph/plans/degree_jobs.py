@@ -15,6 +15,7 @@ from sparsegraph.operators.degree import (
     degree_distribution_sql,
     degree_report,
 )
+from sparsegraph.operators.ranking import page_rank
 from sparsegraph.session import path_exists
 from sparsegraph.sources.sinks import write_text
 from sparsegraph.sources.tables import read_table
@@ -56,6 +57,11 @@ def degree_distribution_sql_report(spark: SparkSession, data_dir: str) -> DataFr
     return degree_distribution_sql_of_lines(spark, read_table(spark, data_dir, "link_lines"), "edge_list")
 
 
+def page_rank_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every vertex of the ``link_lines`` table, files with a bad line rejected."""
+    return page_rank(edge_lines(read_table(spark, data_dir, "link_lines")).rows.select("src", "dst"))
+
+
 # Batch entry points over text folders.
 
 def run_degree_distribution(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
@@ -85,6 +91,16 @@ def run_degree_distribution_sql(spark: SparkSession, input_path: str, output_pat
     return result
 
 
+def run_page_rank(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """Read edge-list text; write ``id<TAB>rank`` lines, highest rank first, and the rejected files
+    to ``output_path`` + ``_rejected``. Fails rather than write ranks that are not exact enough."""
+    checked = edge_lines(read_text_lines(spark, input_path))
+    ranks = page_rank(checked.rows.select("src", "dst"))
+    write_text(ranks, output_path, formatting.RANK_TAB, order=["rank", "id"], ascending=[False, True])
+    checked.rejected.write.mode("overwrite").json(output_path.rstrip("/") + "_rejected")
+    return ranks
+
+
 # Reference SQL (DuckDB) over the lines table, used by tests to check the reports.
 
 DEGREE_DISTRIBUTION_OF_LINES_SQL = f"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparsegraph.operators.components import component_sizes, connected_components
+from sparsegraph.operators.cycles import clustering, strong_components
 from sparsegraph.operators.degree import degree_histogram, order_counts
 from sparsegraph.operators.graph import distinct_arcs, triplets, undirected_pairs, vertices_from_edges
 from sparsegraph.operators.propagation import Graph, hop_distances, propagate_labels
@@ -210,8 +211,28 @@ def link_hops_program(spark: SparkSession, data_dir: str, max_supersteps: int =
     return result.where(F.col("attr").isNotNull()).select("id", F.col("attr").alias("hops"))
 
 
+def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strongly connected components of the link graph as sizes per least-id label."""
+    return component_sizes(strong_components(read_table(spark, data_dir, "links").select("src", "dst")))
+
+
+def link_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and clustering coefficient of every vertex of the link graph."""
+    return clustering(read_table(spark, data_dir, "links").select("src", "dst"))
+
+
 # Reference SQL (DuckDB) over the tables, used by tests to check the reports.
 
+LINK_CLUSTERING_SQL = """
+WITH e AS (SELECT DISTINCT least(src, dst) AS u, greatest(src, dst) AS v FROM links WHERE src <> dst),
+degrees AS (SELECT id, count(*) AS degree FROM (SELECT u AS id FROM e UNION ALL SELECT v FROM e) GROUP BY id),
+t AS (SELECT a.u AS x, a.v AS y, b.v AS z FROM e a JOIN e b ON a.v = b.u JOIN e c ON c.u = a.u AND c.v = b.v),
+counts AS (SELECT id, count(*) AS n FROM (SELECT unnest([x, y, z]) AS id FROM t) GROUP BY id)
+SELECT id, degree, coalesce(n, 0) AS triangles,
+       CASE WHEN degree > 1 THEN coalesce(n, 0) / (degree * (degree - 1) / 2) END AS coefficient
+FROM degrees LEFT JOIN counts USING (id)
+"""
+
 _DELIVERIES = "(SELECT DISTINCT link_id, src, dst, created_at FROM links)"
 
 LINK_OUT_DEGREE_SQL = f"""

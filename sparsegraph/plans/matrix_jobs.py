@@ -11,10 +11,12 @@ from sparsegraph.functions import formatting
 from sparsegraph.operators.matrix import (
     canonical_cells,
     chain_product,
+    column_similarity,
     inner_index_load,
     matrix_cells,
     matrix_multiply,
     partial_products,
+    row_block_load,
     sum_cells,
 )
 from sparsegraph.session import checkpoint_dir, is_complete
@@ -56,6 +58,18 @@ def product_inner_index_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return inner_index_load(matrix_cells(cells, "m"), matrix_cells(cells, "n"))
 
 
+def product_row_blocks(spark: SparkSession, data_dir: str, block_size: int = 1000) -> DataFrame:
+    """Partial products and output cells of 'm' times 'n' per block of output rows."""
+    cells = read_table(spark, data_dir, "cells")
+    return row_block_load(matrix_cells(cells, "m"), matrix_cells(cells, "n"), block_size)
+
+
+def similar_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cosine similarity of every two columns of typed matrix 'm' that share a row; only finite values count."""
+    cells = matrix_cells(read_table(spark, data_dir, "cells"), "m")
+    return column_similarity(cells.where(~F.isnan("v") & (F.abs("v") < float("inf"))))
+
+
 # Jobs over coordinate text.
 
 
@@ -152,6 +166,21 @@ def run_matrix_import(spark: SparkSession, input_path: str, table_path: str, rep
 
 # Reference SQL (DuckDB), used by tests to check the reports.
 
+PRODUCT_ROW_BLOCKS_SQL = """
+SELECT CAST(floor(m.i / 1000.0) AS BIGINT) AS block, count(*) AS products, count(DISTINCT (m.i, n.j)) AS cells
+FROM cells m JOIN cells n ON m.j = n.i
+WHERE m.matrix = 'm' AND n.matrix = 'n' AND m.v IS NOT NULL AND n.v IS NOT NULL
+GROUP BY 1
+"""
+
+SIMILAR_COLUMNS_SQL = """
+WITH c AS (SELECT i, j, sum(v) AS v FROM cells WHERE matrix = 'm' AND isfinite(v) GROUP BY i, j),
+lengths AS (SELECT j, sqrt(sum(v * v)) AS length FROM c GROUP BY j HAVING sum(v * v) > 0)
+SELECT x.j AS a, y.j AS b, count(*) AS shared, sum(x.v / p.length * (y.v / q.length)) AS similarity
+FROM c x JOIN c y ON x.i = y.i AND x.j < y.j JOIN lengths p ON p.j = x.j JOIN lengths q ON q.j = y.j
+GROUP BY 1, 2
+"""
+
 _TYPED = "(SELECT matrix, i, j, v FROM cells WHERE v IS NOT NULL)"
 
 CELL_MATRIX_MULTIPLY_SQL = f"""

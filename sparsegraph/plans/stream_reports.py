@@ -63,8 +63,22 @@ def stream_component_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_stream.read_component_labels(spark, work)
 
 
+def stream_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries and later copies per ingest hour, to choose how long a stream must wait."""
+    work = _work_dir(spark, "late-deliveries")
+    link_stream.late_delivery_profile(_links_stream(spark, data_dir), work)
+    return link_stream.read_late_delivery_profile(spark, work)
+
+
 # Reference SQL (DuckDB), used by tests to check the final results.
 
+STREAM_LATE_DELIVERIES_SQL = """
+SELECT date_trunc('hour', ingested_at) AS hour,
+       count(DISTINCT CASE WHEN ingested_at > created_at + INTERVAL 1 HOUR THEN link_id END) AS late,
+       count(*) - count(DISTINCT link_id) AS copies
+FROM links GROUP BY 1
+"""
+
 STREAM_DEDUP_LINKS_SQL = "SELECT DISTINCT link_id, src, dst, created_at, ingested_at FROM links"
 
 STREAM_OUT_DEGREE_UPSERT_SQL = """

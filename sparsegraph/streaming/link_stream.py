@@ -197,6 +197,32 @@ def read_hourly_link_counts(spark: SparkSession, work_dir: str) -> DataFrame:
     )
 
 
+# Late deliveries and copies by ingest hour.
+
+ARRIVAL_SCHEMA = "link_id BIGINT, hour TIMESTAMP_NTZ, late BOOLEAN, arrived BIGINT"
+
+
+def late_delivery_profile(stream: DataFrame, work_dir: str, once: bool = True):
+    """Keep ``work_dir/arrivals`` current: per delivery its ingest hour, whether it came more than an
+    hour after its event, and how often it arrived. Each micro-batch upserts the deliveries it held."""
+    table = _sub(work_dir, "arrivals")
+    hour = F.expr("ingested_at - make_dt_interval(0, 0, minute(ingested_at), extract(SECOND FROM ingested_at))")
+    late = F.coalesce(F.expr("ingested_at > created_at + INTERVAL 1 HOUR"), F.lit(False))
+    counts = stream.groupBy("link_id", hour.alias("hour"), late.alias("late")).agg(F.count("*").alias("arrived"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(upsert)
+    return _run(writer, _sub(work_dir, "checkpoint"), once)
+
+
+def read_late_delivery_profile(spark: SparkSession, work_dir: str) -> DataFrame:
+    """``(hour, late, copies)``: late deliveries, and rows beyond the first of each delivery."""
+    arrivals = read_upserted(spark, _sub(work_dir, "arrivals"), "link_id", ARRIVAL_SCHEMA)
+    return arrivals.groupBy("hour").agg(F.count_if("late").alias("late"), F.sum(F.col("arrived") - 1).alias("copies"))
+
+
 # Weakly connected components.
 
 LABEL_SCHEMA = "id BIGINT, label BIGINT"

@@ -60,6 +60,11 @@ CASES = [
     (c.vertex_policy_comparison, c.VERTEX_POLICY_COMPARISON_SQL),
     (c.label_count_by_round, c.LABEL_COUNT_BY_ROUND_SQL),
     (c.adjacency_import, c.ADJACENCY_IMPORT_SQL),
+    (c.adjacency_repair, c.ADJACENCY_REPAIR_SQL),
+    (lr.link_clustering, lr.LINK_CLUSTERING_SQL),
+    (m.product_row_blocks, m.PRODUCT_ROW_BLOCKS_SQL),
+    (m.similar_columns, m.SIMILAR_COLUMNS_SQL),
+    (s.stream_late_deliveries, s.STREAM_LATE_DELIVERIES_SQL),
     (s.stream_dedup_links, s.STREAM_DEDUP_LINKS_SQL),
     (s.stream_out_degree_upsert, s.STREAM_OUT_DEGREE_UPSERT_SQL),
     (s.stream_degree_distribution, s.STREAM_DEGREE_DISTRIBUTION_SQL),
