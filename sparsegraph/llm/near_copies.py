@@ -16,6 +16,7 @@ pairs that can be similar.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ FREQUENT = 1000
 PAIRED = 300
 #: Classes of the histograms, and of the filter that finds texts whose sets are needed.
 CLASSES, FILTER = 256, 1 << 22
+#: Pairs are verified in so many parts, as each pair takes a whole set through the shuffle.
+PARTS = 4
 
 
 def needed(size: int, percent: int) -> int:
@@ -183,7 +186,12 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")
+    found = []
+    for part in range(PARTS):
+        some = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(PARTS)) == part)
+        found.append(cut_lineage(some.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")))
+        release_scratch(docs.sparkSession)
+    return reduce(DataFrame.unionByName, found)
 
 
 def meetings(index: DataFrame) -> DataFrame:
@@ -232,13 +240,14 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
         sized = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
         near = cut_lineage(possible(sized, percent))
         release_scratch(docs.sparkSession)
-        return cut_lineage(verified(docs, near, percent))
+        return verified(docs, near, percent)
 
     tried = met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
     edges = links(tried)
     rest = cut_lineage(untried(met, edges).join(tried, ["a", "b"], "left_anti"))
     # What led to these pairs can be deleted before whole sets are shuffled.
     del met, tried
+    release_scratch(docs.sparkSession)
     edges = edges.unionByName(links(rest))
 
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
