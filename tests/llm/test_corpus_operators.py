@@ -176,6 +176,45 @@ def test_repeated_lines_stay_once(spark, none):
     assert repeated_lines.without_repeated_lines(none).count() == 0
 
 
+def edited(rng, line, whole_words):
+    """``line`` with about a twelfth of it changed: whole words, or characters anywhere."""
+    left = len(line) // 12
+    if not whole_words:
+        chars = list(line)
+        for i in rng.sample(range(len(chars)), left):
+            chars[i] = rng.choice("aeinorst")
+        return "".join(chars)
+    found = line.split(" ")
+    for i in rng.sample(range(len(found)), len(found)):
+        if len(found[i]) <= left:
+            left -= len(found[i])
+            found[i] = "".join(rng.choice("aeinorst") for _ in found[i])
+    return " ".join(found)
+
+
+def made_up_lines(rng, n, size):
+    vocabulary = ["".join(rng.choice("abcdefghilmnoprstuvy") for _ in range(rng.randrange(2, 10))) for _ in range(3000)]
+    return [" ".join(["the", "of", "and", *vocabulary][min(int(rng.paretovariate(0.3)) - 1, 3002)] for _ in range(size(i))) for i in range(n)]
+
+
+def removed_lines(spark, lines):
+    rows = repeated_lines.without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    return {r["doc_id"] for r in rows.collect() if r["lines"]["removed"]}
+
+
+def test_most_lines_of_edit_similarity_90_percent_are_found(spark):
+    rng = random.Random(3)
+    lines = made_up_lines(rng, 240, lambda i: (10, 20, 50, 100)[i % 4])
+    lines += [edited(rng, line, i % 8 < 4) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(list(enumerate(lines)), "i long, raw string").select("i", repeated_lines.normalised(F.col("raw")).alias("x"))
+    other = table.withColumnsRenamed({"i": "j", "x": "y"})
+    near = table.join(other, F.expr("i < j")).where(F.expr("levenshtein(x, y, cast(greatest(length(x), length(y)) / 10 as int)) >= 0"))
+    want = {r["j"] for r in near.select("j").distinct().collect()}
+    found = removed_lines(spark, lines)
+    assert len(want) >= 200 and found <= want
+    assert len(found) >= 0.97 * len(want)
+
+
 def test_quality_counts_and_verdicts(spark, docs, none, texts):
     counts = quality_rules.text_counts(*utf8(pa.array(texts)))
     for i, text in enumerate(texts):
