@@ -215,6 +215,15 @@ def test_most_lines_of_edit_similarity_90_percent_are_found(spark):
     assert len(found) >= 0.97 * len(want)
 
 
+def test_similar_lines_are_found_among_many_that_share_a_phrase(spark):
+    rng = random.Random(4)
+    phrase = "subject to the terms and conditions of this agreement between all parties "
+    own = made_up_lines(rng, 150, lambda i: 12)
+    lines = [phrase + line for line in own]
+    copies = [phrase + edited(rng, line, True) for line in own[::3]]
+    assert removed_lines(spark, lines + copies) == set(range(len(lines), len(lines) + len(copies)))
+
+
 def test_quality_counts_and_verdicts(spark, docs, none, texts):
     counts = quality_rules.text_counts(*utf8(pa.array(texts)))
     for i, text in enumerate(texts):
