@@ -224,6 +224,11 @@ def test_similar_lines_are_found_among_many_that_share_a_phrase(spark):
     assert removed_lines(spark, lines + copies) == set(range(len(lines), len(lines) + len(copies)))
 
 
+def test_long_lines_of_few_words_are_removed_too(spark):
+    lines = ["本网站所有内容未经许可不得转载", "สงวนลิขสิทธิ์ตามกฎหมาย", "Datenschutzbestimmungen Nutzungsbedingungen", "Home"]
+    assert removed_lines(spark, lines * 2) == {4, 5, 6}
+
+
 def test_quality_counts_and_verdicts(spark, docs, none, texts):
     counts = quality_rules.text_counts(*utf8(pa.array(texts)))
     for i, text in enumerate(texts):
