@@ -6,8 +6,7 @@ elsewhere move there as far as the shard has places. Documents without links hav
 preference; at the end they fill what is left, so that counts are at most one apart.
 
 What reaches Spark's driver is one number per shard and priority class, however many
-documents there are. A group of linked documents too large for the free places moves in
-part.
+documents there are. A group too large for a shard moves in part, and after all others.
 """
 
 from __future__ import annotations
@@ -30,39 +29,46 @@ def _case(values: list[int], index: Column) -> Column:
 def propagate(state: DataFrame, shards: int, total: int, rounds: int) -> DataFrame:
     """Move rows of ``state`` (``link``, ``pick``, ``shard``) towards their links' shards.
 
-    Adds ``linked``: whether any other row has the same link. Stops when nobody wants to
-    or can move, or after ``rounds``.
+    Adds ``linked``: 2 if other rows have the same link, 1 if those are more than a shard
+    holds, else 0. Groups that fit are placed first and as if the others weren't there; a
+    shard that had to refuse some gets no more votes. Stops when nobody wants to or can
+    move, or after ``rounds``.
     """
-    places = total // shards
-    for _ in range(rounds):
+    places, full = total // shards, [False] * shards
+    for number in range(rounds):
         votes = state.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        best = cut_lineage(
-            votes.groupBy("link")
-            .agg(F.sum("n").alias("members"), F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("wanted"))
-            .where("members > 1")
-        )
+        members = votes.groupBy("link").agg(F.sum("n").alias("members")).where("members > 1")
+        fits = F.col("members") <= places
+        # Who is together already stays so, also in a full shard.
+        counts = ~fits | (F.col("n") == F.col("members")) | (_case(full, F.col("shard")) == 0)
+        wanted = F.max_by("shard", F.when(counts, F.struct("n", F.xxhash64("link", "shard", F.lit(number)))))
+        best = cut_lineage(votes.join(members, "link").groupBy("link", "members").agg(wanted.alias("wanted")))
         # A group larger than a thousandth of a shard is admitted row by row.
         unit = F.when(F.col("members") * CLASSES > places, F.col("pick")).otherwise(F.lit(0))
         state = cut_lineage(
             state.drop("linked", "wanted", "class").join(best, "link", "left")
-            .withColumn("linked", F.col("members").isNotNull())
+            .withColumn("linked", F.when(F.col("members").isNull(), 0).when(fits, 2).otherwise(1))
             .withColumn("class", F.pmod(F.xxhash64("link", unit), F.lit(CLASSES)))
             .drop("members")
         )
-        counts = state.where("linked").groupBy("wanted", "class").agg(
-            F.count(F.when(F.col("shard") != F.col("wanted"), 1)).alias("movers"), F.count("*").alias("all")
-        ).collect()
-        here = {r["shard"]: r["n"] for r in state.where("linked").groupBy("shard").agg(F.count("*").alias("n")).collect()}
-        admitted, moved = [0] * shards, 0
+        movers = state.where("linked > 0 and shard <> wanted").groupBy("linked", "wanted", "class").agg(F.count("*").alias("n")).collect()
+        here = {(r["linked"], r["shard"]): r["n"] for r in state.where("linked > 0").groupBy("linked", "shard").agg(F.count("*").alias("n")).collect()}
+        admitted, moved = {1: [0] * shards, 2: [0] * shards}, 0
         for shard in range(shards):
-            room = places - here.get(shard, 0)
-            for r in sorted((r for r in counts if r["wanted"] == shard), key=lambda r: r["class"]):
-                if r["movers"] > room:
-                    break
-                room, moved, admitted[shard] = room - r["movers"], moved + r["movers"], r["class"] + 1
-        if not moved:
+            room = places
+            for linked in (2, 1):
+                room -= here.get((linked, shard), 0)
+                admitted[linked][shard] = CLASSES
+                for r in sorted((r for r in movers if r["wanted"] == shard and r["linked"] == linked), key=lambda r: r["class"]):
+                    if r["n"] > room:
+                        admitted[linked][shard] = r["class"]
+                        full[shard] |= linked == 2
+                        break
+                    room, moved = room - r["n"], moved + r["n"]
+        if not moved and not any(full):
             break
-        goes = F.col("linked") & (F.col("class") < _case(admitted, F.coalesce("wanted", F.lit(0))))
+        below = F.when(F.col("linked") == 2, _case(admitted[2], F.col("wanted"))).otherwise(_case(admitted[1], F.col("wanted")))
+        goes = (F.col("linked") > 0) & F.col("wanted").isNotNull() & (F.col("class") < below)
         state = state.withColumn("shard", F.when(goes, F.col("wanted")).otherwise(F.col("shard")))
     return state
 
@@ -70,7 +76,7 @@ def propagate(state: DataFrame, shards: int, total: int, rounds: int) -> DataFra
 def even_shards(state: DataFrame, shards: int, total: int) -> DataFrame:
     """Number the rows of each shard from 0 and pass on those beyond its even share.
 
-    Linked rows come first in a shard, so rows without links are passed on before them.
+    Rows without links are passed on first, then those of groups too large for a shard.
     """
     cell = ["shard", "linked", "cell"]
     state = state.withColumn("cell", F.pmod("pick", F.lit(CLASSES)))
@@ -109,7 +115,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, link: Column | None = None
     state = cut_lineage(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         (F.xxhash64(text) if link is None else link).cast("string").alias("link"), pick.alias("pick"),
-        F.pmod(F.shiftrightunsigned(pick, 32), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("linked"),
+        F.pmod(F.shiftrightunsigned(pick, 32), F.lit(shards)).cast("int").alias("shard"), F.lit(0).alias("linked"),
     ))
     total = state.count()
     placed = even_shards(propagate(state, shards, total, rounds), shards, total)

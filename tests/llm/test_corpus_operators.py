@@ -104,6 +104,16 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, none, texts):
     assert sharding.shard_documents(none).count() == 0
 
 
+def test_small_groups_stay_together_beside_one_larger_than_a_shard(spark):
+    n = 24_000
+    link = F.when(F.col("id") < n // 3, -1).when(F.col("id") < n // 3 + 6000, F.floor(F.col("id") / 4)).otherwise(F.col("id") + n)
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), link.cast("string").alias("text"))
+    found = sharding.shard_documents(docs).toPandas()
+    assert found["shard"].value_counts().tolist() == [n // 8] * 8
+    per = found.groupby("link")["shard"].agg(["size", "nunique"])
+    assert (per["nunique"][per["size"] <= 4] == 1).all()
+
+
 def test_mix_reaches_its_targets(docs, none, texts):
     rows = mixing.fair_queue(docs, keep=("doc_id", "source")).select("doc_id", "source", "queue.*").toPandas()
     assert all(n == len(WORD.findall(texts[i] or "")) for i, n in zip(rows["doc_id"], rows["size"]))
