@@ -264,11 +264,13 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 def first_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near copies: the one of smallest ``doc_id``.
 
-    All columns stay. Documents without words are no copies of each other.
+    All columns stay. Documents without words are no copies of each other. Rows are told apart by all
+    their columns, as a ``doc_id`` may be null or shared by different texts.
     """
-    kept = near_copies(docs, percent).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("kept_id")).join(kept, "kept_id", "left_semi")
-    return rows.dropDuplicates(["kept_id"]).select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
+    row = F.struct("doc_id", F.xxhash64(*docs.columns).alias("row"))
+    kept = near_copies(docs.select(row.alias("doc_id"), "text"), percent).where("doc_id = component_id").select(F.col("doc_id.row").alias("row")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(*docs.columns).alias("row")).join(kept, "row", "left_semi")
+    return rows.dropDuplicates(["row"]).select(*[F.col("doc").getField(c).alias(c) for c in docs.columns])
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

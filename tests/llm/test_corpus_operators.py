@@ -159,6 +159,14 @@ def test_near_copies_match_all_pairs(docs, none, texts):
     assert near_copies.near_copies(none).count() == 0
 
 
+def test_rows_of_null_or_shared_ids_are_kept_unless_copies(spark):
+    rng = random.Random(6)
+    a, b, c, d = (sentence(rng, 30) for _ in range(4))
+    rows = [(None, a), (None, b), (1, c), (1, d), (2, d), (3, None), (4, None)]
+    kept = near_copies.first_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in kept} == {(None, a), (None, b), (1, c), (1, d), (3, None), (4, None)} and len(kept) == 6
+
+
 def test_meeting_points_meet_for_every_similar_pair():
     rng = np.random.default_rng(2)
     for n in (2, 5, 40, 239, 241, 300, 376, 900):
