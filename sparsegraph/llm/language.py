@@ -186,7 +186,8 @@ def train(texts: list[bytes], labels: list[str], hidden: int = 12, steps: int =
 
 
 def labelled_sample(docs: DataFrame, most: int = 200, longest: int = 2_000) -> tuple[list[bytes], list[str]]:
-    """About ``most`` texts of each language, chosen by hash, cut to a stretch of ``longest`` characters.
+    """About ``most`` texts of each language, chosen by hash, cut to a stretch of ``longest`` characters
+    at a place that is chosen by hash too, so all parts of long texts are learned from.
 
     This bounds what training reads; it doesn't bound what is labelled afterwards.
     """
@@ -196,7 +197,8 @@ def labelled_sample(docs: DataFrame, most: int = 200, longest: int = 2_000) -> t
         return [], []
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, most / n)])
     chosen = (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000) < share[F.col("lang")]
-    rows = known.where(chosen).select(F.substring("text", 1, longest).alias("text"), "lang").limit(2 * most * len(counts)).collect()
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - longest, F.lit(0)) + 1).cast("int") + 1
+    rows = known.where(chosen).select(F.substring("text", start, F.lit(longest)).alias("text"), "lang").limit(2 * most * len(counts)).collect()
     return [r["text"].encode() for r in rows], [r["lang"] for r in rows]
 
 

@@ -167,6 +167,13 @@ def test_rows_of_null_or_shared_ids_are_kept_unless_copies(spark):
     assert {tuple(r) for r in kept} == {(None, a), (None, b), (1, c), (1, d), (3, None), (4, None)} and len(kept) == 6
 
 
+def test_language_samples_come_from_all_parts_of_texts(spark):
+    rows = [(i, "a" * 3000 + "b" * 3000 + str(i), "en") for i in range(40)]
+    texts, _ = language.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert len(texts) == 40 and all(len(t) == 2000 for t in texts)
+    assert any(b"b" in t for t in texts) and any(b"a" in t for t in texts)
+
+
 def test_meeting_points_meet_for_every_similar_pair():
     rng = np.random.default_rng(2)
     for n in (2, 5, 40, 239, 241, 300, 376, 900):
