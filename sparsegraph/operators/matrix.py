@@ -3,9 +3,9 @@
 A product is one equi-join on the shared inner index followed by a sum per output
 cell. Spark sums partially right after the join, inside the same stage, so the
 partial products of one output cell are combined per task before they are
-shuffled. An inner index shared by many cells makes one join key hot; such a key's
-join is salted (``operators.skew``): its M cells are spread over many tasks and its
-N cells copied to each, whatever the adaptive skew thresholds say.
+shuffled. An inner index that many cells share, on either side or both, makes one heavy join
+key; its products are cut into tiles of bounded size (``operators.skew``), which many tasks
+work on whatever the adaptive skew thresholds say.
 
 Shapes are never stored or checked; a cell exists when some product reaches it, and
 sums of zero are kept.
@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.operators.skew import salted_join
-from sparsegraph.session import store_state
+from sparsegraph.operators.skew import grid_join
+from sparsegraph.session import drop_scratch, store_state
 
 
 def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
@@ -25,16 +25,15 @@ def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
     return cells.where((F.col("matrix") == name) & F.col("v").isNotNull()).select("i", "j", "v")
 
 
-def partial_products(m: DataFrame, n: DataFrame, buckets: int = 32, min_rows: int = 100_000) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, side: int = 10_000) -> DataFrame:
     """``(i, j, v)``: one row per pair of an M cell (i, k) and an N cell (k, j), v = product.
 
-    An inner index with at least ``min_rows`` M cells (up to the 1000 largest) is
-    salted: its M cells are spread over ``buckets`` tasks and its N cells copied to each.
+    An inner index that makes more than ``side * side`` products is worked on in tiles of
+    about ``side`` cells of each matrix.
     """
     left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    joined = salted_join(left, right, "k", buckets=buckets, min_rows=min_rows)
-    return joined.select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    return grid_join(left, right, "k", side).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
 def sum_cells(cells: DataFrame) -> DataFrame:
@@ -51,13 +50,17 @@ def chain_product(*matrices: DataFrame) -> DataFrame:
     """The sparse product of several matrices, multiplied left to right.
 
     Every intermediate cell that some product reaches is kept (zero sums included),
-    so the output cells do not depend on the grouping.
+    so the output cells do not depend on the grouping. An intermediate product is stored, as the
+    next one reads it more than once, and deleted when the one after it is stored.
     """
     if len(matrices) < 2:
         raise ValueError("need at least two matrices")
-    result = matrix_multiply(matrices[0], matrices[1])
+    stored, result = None, matrix_multiply(matrices[0], matrices[1])
     for nxt in matrices[2:]:
-        result = matrix_multiply(result, nxt)
+        previous, stored = stored, store_state(result)
+        if previous is not None:
+            drop_scratch(previous)
+        result = matrix_multiply(stored, nxt)
     return result
 
 
@@ -84,7 +87,7 @@ def column_similarity(m: DataFrame) -> DataFrame:
     lengths = cells.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length")).where("length > 0")
     unit = store_state(cells.join(lengths, "j").select("i", "j", (F.col("v") / F.col("length")).alias("v")))
     left, right = (unit.select("i", F.col("j").alias(k), F.col("v").alias(f"v_{k}")) for k in "ab")
-    pairs = salted_join(left, right, "i").where("a < b")
+    pairs = grid_join(left, right, "i").where("a < b")
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.sum(F.col("v_a") * F.col("v_b")).alias("similarity"))
 
 

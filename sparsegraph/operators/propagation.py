@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.operators.skew import hot_keys, salted_join
+from sparsegraph.operators.skew import hot_keys, lookup_join
 from sparsegraph.session import cut_lineage, drop_scratch, last_saved_round, save_round
 
 POLICIES = ("all", "declared", "endpoints")
@@ -63,8 +63,8 @@ def label_candidates(labels: DataFrame, arcs: DataFrame) -> DataFrame:
 
 
 def hub_sources(arcs: DataFrame) -> list:
-    """Sources with so many arcs that their join with a frontier is salted (at most
-    1000 of them; see ``operators.skew``)."""
+    """Sources with so many arcs that those are not gathered by source to meet a frontier (at
+    most 1000 of them; see ``operators.skew``)."""
     return [r[0] for r in hot_keys(arcs, "src").collect()]
 
 
@@ -73,12 +73,12 @@ def propagate_step(state: DataFrame, arcs: DataFrame, hubs: list | None = None)
 
     Each changed vertex sends its label along its arcs; each vertex keeps the least
     of its label and what it received. ``changed`` marks the vertices that improved.
-    The arcs of ``hubs`` are spread over many tasks. The state and the messages meet
+    The arcs of ``hubs`` stay in the tasks that hold them. The state and the messages meet
     in one aggregation by id (one shuffle), which also reduces each vertex's messages
     to their minimum.
     """
     frontier = state.where("changed").select(F.col("id").alias("src"), F.col("label").alias("sent"))
-    messages = salted_join(arcs, frontier, "src", hot=hubs or []).select(
+    messages = lookup_join(arcs, frontier, "src", hot=hubs or []).select(
         F.col("dst").alias("id"), F.col("sent").alias("label"), F.lit(False).alias("own")
     )
     own = state.select("id", "label", F.lit(True).alias("own"))
@@ -208,7 +208,7 @@ def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
         frontier = state.where(F.col("hops") == hops).select(F.col("id").alias("src"))
-        reached = salted_join(arcs, frontier, "src", hot=hubs).select(
+        reached = lookup_join(arcs, frontier, "src", hot=hubs).select(
             F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("hit")
         )
         hops += 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparsegraph.operators.graph import vertices_from_edges
 from sparsegraph.operators.propagation import hub_sources
-from sparsegraph.operators.skew import salted_join
+from sparsegraph.operators.skew import lookup_join
 from sparsegraph.session import drop_scratch, store_state
 
 
@@ -26,7 +26,7 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, error: float = 5e-4, max_r
     state = store_state(vertices_from_edges(arcs).select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("added")))
     for _ in range(max_rounds):
         senders = state.where("added > 0").select(F.col("id").alias("src"), "added")
-        sent = salted_join(shares, senders, "src", hot=hubs).select(
+        sent = lookup_join(shares, senders, "src", hot=hubs).select(
             F.col("dst").alias("id"), F.lit(0.0).alias("rank"), (F.col("added") * F.col("share")).alias("added")
         )
         own = state.select("id", "rank", F.lit(0.0).alias("added"))

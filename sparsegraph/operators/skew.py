@@ -1,14 +1,17 @@
-"""Equi-joins that spread hot keys over many tasks.
-
-A key that holds a large share of one side's rows sends all of them, and all the
-pairs they make, to one task. ``salted_join`` finds such keys first: the keys with
-at least ``min_rows`` left rows, at most ``most`` of them (the largest), so their
-list is small by construction: it is read once and applied as a set inside plain
-projections, at any data size. Left
-rows of a hot key are spread over ``buckets`` salt values by a hash of the row;
-right rows of a hot key are copied once per salt value; every other row keeps salt
-0 and joins as usual (adaptive skew-join splitting still applies to it). Joining on
-(key, salt) gives exactly the rows of the plain join.
+"""Equi-joins that spread heavy keys over many tasks.
+
+A key that holds a large share of the rows sends all of them, and all the pairs they
+make, to one task. Two joins avoid that; both give exactly the rows of the plain join.
+
+* ``lookup_join`` is for a right side with one row per key. The rows of the right side that
+  heavy keys need are few, so they are broadcast and the left rows of those keys stay where
+  they are. All other rows are shuffled as usual.
+* ``grid_join`` is for keys with many rows on both sides. The pairs of a heavy key form a
+  rectangle, which is cut into tiles of bounded size: each left row goes to one row of tiles,
+  each right row to one column of tiles.
+
+Only the largest ``most`` heavy keys are treated so, which bounds what is broadcast. At most
+``most`` keys can each hold more than one part in ``most`` of the rows or pairs.
 """
 
 from __future__ import annotations
@@ -25,26 +28,43 @@ def hot_keys(left: DataFrame, key: str, min_rows: int = 100_000, most: int = 100
     return counts.orderBy(F.desc("_n")).limit(most).select(key)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, buckets: int = 32,
-                min_rows: int = 100_000, most: int = 1000,
-                hot: list | None = None) -> DataFrame:
-    """Inner equi-join of ``left`` and ``right`` on ``key``, with hot keys salted.
+def lookup_join(left: DataFrame, right: DataFrame, key: str, hot: list | None = None,
+                min_rows: int = 100_000, most: int = 1000) -> DataFrame:
+    """Inner join of ``left`` with the one row that ``right`` has for each ``key``.
 
-    ``hot`` may list keys found earlier (for a left side that is joined many times);
-    otherwise they are found from ``left``. The list holds at most ``most`` values,
-    so it is read once and applied as a set inside plain projections.
+    ``hot`` may list heavy keys found earlier, for a left side that is joined many times;
+    otherwise they are found from ``left``.
     """
-    if buckets <= 1:
-        return left.join(right, key)
     if hot is None:
         hot = [r[0] for r in hot_keys(left, key, min_rows, most).collect()]
     if not hot:
         return left.join(right, key)
-    hot = list(hot)
-    is_hot = F.col(key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*left.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("bigint")
-    )
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt", F.explode(copies.cast("array<bigint>")))
-    return salted_left.join(salted_right, [key, "_salt"]).drop("_salt")
+    is_hot = F.col(key).isin(list(hot))
+    stay = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key)
+    return stay.unionByName(left.where(~is_hot).join(right.where(~is_hot), key))
+
+
+def heavy_grids(left: DataFrame, right: DataFrame, key: str, side: int = 10_000, most: int = 1000) -> DataFrame:
+    """``(key, _down, _across)``: the keys that make more than ``side * side`` pairs, at most the
+    ``most`` with the most pairs, and into how many tiles of that size their pairs are cut each way."""
+    counts = left.groupBy(key).agg(F.count("*").alias("_l")).join(right.groupBy(key).agg(F.count("*").alias("_r")), key)
+    pairs = F.col("_l").cast("double") * F.col("_r")
+    top = counts.where(pairs > float(side) ** 2).orderBy(pairs.desc()).limit(most)
+    return top.select(key, F.ceil(F.col("_l") / side).alias("_down"), F.ceil(F.col("_r") / side).alias("_across"))
+
+
+def grid_join(left: DataFrame, right: DataFrame, key: str, side: int = 10_000, most: int = 1000) -> DataFrame:
+    """Inner join of ``left`` and ``right`` on ``key``, with the pairs of heavy keys cut into tiles.
+
+    A tile has about ``side`` rows from each side. Copying rows to all their tiles makes about
+    ``2 / side`` rows for every pair of the join, so it never dominates.
+    """
+    grids = F.broadcast(heavy_grids(left, right, key, side, most))
+
+    def placed(rows: DataFrame, own: str, other: str, own_tile: str, other_tile: str) -> DataFrame:
+        tile = F.pmod(F.xxhash64(*rows.columns), F.coalesce(own, F.lit(1))).alias(own_tile)
+        tiles = F.sequence(F.lit(0).cast("bigint"), F.coalesce(other, F.lit(1)) - 1)
+        return rows.join(grids, key, "left").select(*rows.columns, tile, F.explode(tiles).alias(other_tile))
+
+    down, across = placed(left, "_down", "_across", "_x", "_y"), placed(right, "_across", "_down", "_y", "_x")
+    return down.join(across, [key, "_x", "_y"]).drop("_x", "_y")

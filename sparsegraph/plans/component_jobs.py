@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparsegraph.functions import formatting
-from sparsegraph.operators.components import component_sizes, connected_components
+from sparsegraph.operators.components import component_sizes, connected_components, membership
 from sparsegraph.operators.graph import adjacency_to_edges, symmetric_arcs, undirected_pairs
 from sparsegraph.operators.pregel import min_label_program
 from sparsegraph.operators.propagation import (
@@ -25,6 +25,7 @@ from sparsegraph.operators.propagation import (
     policy_graph,
     propagate_labels,
 )
+from sparsegraph.operators.skew import lookup_join
 from sparsegraph.plans.reference_sql import bounded_label_ctes
 from sparsegraph.session import store_state
 from sparsegraph.sources.sinks import write_lines, write_text
@@ -74,16 +75,6 @@ def converged_labels(inp: AdjacencyInput, stage: str | None = None) -> DataFrame
     return connected_components(graph.arcs, graph.vertices, stage=stage)
 
 
-def membership(labels: DataFrame) -> DataFrame:
-    """``(id, label, size)``: labels with their component's size.
-
-    Sizes are counted per label first and joined back on the label, so a giant
-    component is one hot key of a join (split by adaptive execution), not one task
-    of a window.
-    """
-    return labels.join(component_sizes(labels), "label").select("id", "label", "size")
-
-
 def component_report_of_adjacency(adjacency: DataFrame, rounds: int | None = 5,
                                   vertices: str = "all") -> DataFrame:
     """``(label, size)`` of a typed adjacency table ``(id, neighbors)``, ordered by label.
@@ -201,7 +192,7 @@ def component_edge_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _table_input(spark, data_dir)
     labels = converged_labels(inp)
     pairs = undirected_pairs(inp.arcs)
-    edges = pairs.join(labels.withColumnRenamed("id", "u"), "u").groupBy("label").agg(
+    edges = lookup_join(pairs, labels.withColumnRenamed("id", "u"), "u").groupBy("label").agg(
         F.count("*").alias("edges")
     )
     return component_sizes(labels).join(edges, "label", "left").select(

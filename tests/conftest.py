@@ -11,6 +11,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,18 @@ def spark():
     yield session
 
 
+@pytest.fixture()
+def large_tables(spark):
+    """Plans as for large tables: joins shuffle both sides, and shuffles keep all their partitions."""
+    wanted = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.set(k, v)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -88,3 +101,8 @@ def assert_same_rows(got, want) -> None:
 
 def rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
+
+
+def rows_per_task(df) -> list[int]:
+    """How many rows of ``df`` each task made, for tasks that made any."""
+    return [r["count"] for r in df.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]

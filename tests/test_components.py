@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 
-from conftest import rows
-from sparsegraph.operators.components import component_sizes, connected_components
+from pyspark.sql import functions as F
+
+from conftest import rows, rows_per_task
+from sparsegraph.operators.components import component_sizes, connected_components, large_star, membership, small_star, survey
 from sparsegraph.operators.pregel import min_label_program
 from sparsegraph.operators.propagation import hop_distances, policy_graph, propagate_labels
 from sparsegraph.plans.component_jobs import adjacency_input
@@ -199,3 +201,38 @@ def test_salted_rounds_equal_plain_rounds(spark):
     assert sorted(plain) == sorted(salted)
     hops = hop_distances(arcs_df, spark.createDataFrame([(3,)], "id bigint"))
     assert dict(rows(hops))[3] == 0
+
+
+def test_a_giant_component_is_spread_over_tasks(spark, large_tables):
+    # Four of five vertices hang on vertex 0; the others are pairs.
+    star = spark.range(1, 8000).select(F.col("id").alias("hi"), F.lit(0).cast("bigint").alias("lo"))
+    pairs = spark.range(10_000, 12_000, 2).select((F.col("id") + 1).alias("hi"), F.col("id").alias("lo"))
+    edges = star.unionByName(pairs)
+    settled, above, below = survey(edges, min_rows=1000)
+    assert (settled, above, below) == (True, [0], [])
+
+    labels = edges.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
+    spread = rows_per_task(membership(labels, hub_rows=1000))
+    gathered = rows_per_task(membership(labels, hub_rows=10**9))
+    assert max(spread) < 0.4 * sum(spread) and max(gathered) > 0.8 * sum(gathered)
+    for step, hubs in ((large_star, above), (small_star, [10_001])):
+        assert sorted(rows(step(edges, hubs))) == sorted(rows(step(edges)))
+
+
+def test_components_with_hubs_match_union_find(spark):
+    rng = random.Random(5)
+    # Hubs of the largest and the smallest id, and random edges.
+    pairs = [(999, i) for i in range(1, 300)] + [(0, i) for i in range(250, 500)] + [(rng.randrange(600, 900), rng.randrange(600, 900)) for _ in range(250)]
+    parent = list(range(1000))
+
+    def root(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        a, b = sorted((root(a), root(b)))
+        parent[b] = a
+    edges = spark.createDataFrame(pairs, "src bigint, dst bigint")
+    want = sorted((x, root(x)) for x in {x for p in pairs for x in p})
+    assert sorted(rows(connected_components(edges, hub_rows=20))) == want

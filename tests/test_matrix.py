@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
-from conftest import rows
+from conftest import rows, rows_per_task
 
 from sparsegraph.operators.matrix import chain_product, inner_index_load, matrix_multiply, order_cells
 
@@ -56,28 +56,48 @@ def test_inner_index_load_counts_partial_products(spark):
     assert sum(r[3] for r in load) == partial_products(m, n).count()
 
 
-def test_salted_join_equals_plain_join(spark):
-    from sparsegraph.operators.skew import hot_keys, salted_join
+def test_joins_of_heavy_keys_equal_plain_joins(spark):
+    from sparsegraph.operators.skew import grid_join, hot_keys, lookup_join
 
     rng = random.Random(9)
     # Key 0 holds most rows of both sides, as a hot inner index would.
     left = spark.createDataFrame(
-        [(0 if rng.random() < 0.6 else rng.randrange(1, 40), i) for i in range(3000)], "k bigint, a bigint"
+        [(0 if rng.random() < 0.6 else rng.randrange(1, 40), i) for i in range(3000)] + [(None, 1)], "k bigint, a bigint"
     )
     right = spark.createDataFrame(
-        [(0 if rng.random() < 0.5 else rng.randrange(1, 40), j) for j in range(400)], "k bigint, b bigint"
+        [(0 if rng.random() < 0.5 else rng.randrange(1, 40), j) for j in range(400)] + [(None, 2)], "k bigint, b bigint"
     )
     assert rows(hot_keys(left, "k", min_rows=1000)) == [(0,)]
     assert len(rows(hot_keys(left, "k", min_rows=1, most=3))) == 3
-    salted = salted_join(left, right, "k", buckets=7, min_rows=1, most=5)
-    assert sorted(rows(salted.select("k", "a", "b"))) == sorted(rows(left.join(right, "k").select("k", "a", "b")))
+    want = sorted(rows(left.join(right, "k").select("k", "a", "b")))
+    for most in (1, 5, 1000):
+        assert sorted(rows(grid_join(left, right, "k", side=20, most=most).select("k", "a", "b"))) == want
+    one_each = right.groupBy("k").agg({"b": "max"}).withColumnRenamed("max(b)", "b")
+    want = sorted(rows(left.join(one_each, "k").select("k", "a", "b")))
+    for min_rows in (1, 1000, 10_000):
+        assert sorted(rows(lookup_join(left, one_each, "k", min_rows=min_rows).select("k", "a", "b"))) == want
 
 
-def test_salted_product_equals_plain_product(spark):
+def test_an_index_heavy_on_both_sides_is_cut_into_tiles(spark, large_tables):
+    from sparsegraph.operators.skew import grid_join, heavy_grids
+
+    # 90,000 cells of each matrix share index 7; 90,000 of one and one of the other share index 8.
+    left = spark.range(180_000).selectExpr("7 + id % 2 AS k", "id AS a")
+    right = spark.range(90_001).selectExpr("if(id < 90000, 7, 8) AS k", "id AS b")
+    assert rows(heavy_grids(left, right, "k")) == [(7, 9, 9)]
+
+    left, right = (side.where(f"k = 7 and {c} < 1800") for side, c in ((left, "a"), (right, "b")))
+    per_task = rows_per_task(grid_join(left, right, "k", side=100))
+    assert sum(per_task) == 900 * 1800 and max(per_task) < 0.4 * sum(per_task)
+    assert len(rows_per_task(left.join(right, "k"))) == 1
+
+
+def test_tiled_product_equals_plain_product(spark):
     from sparsegraph.operators.matrix import partial_products, sum_cells
 
     m = spark.createDataFrame([(i, 0, float(i)) for i in range(200)] + [(1, 2, 3.0)], "i bigint, j bigint, v double")
     n = spark.createDataFrame([(0, j, 1.0) for j in range(30)] + [(2, 5, 2.0)], "i bigint, j bigint, v double")
-    salted = sum_cells(partial_products(m, n, buckets=5, min_rows=1))
-    plain = sum_cells(partial_products(m, n, buckets=1))
-    assert sorted(rows(salted)) == sorted(rows(plain))
+    tiled = sum_cells(partial_products(m, n, side=7))
+    plain = sum_cells(partial_products(m, n))
+    assert sorted(rows(tiled)) == sorted(rows(plain))
+    assert len(rows(plain)) == 200 * 30
