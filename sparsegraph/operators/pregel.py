@@ -12,7 +12,9 @@ stays inside Spark's generated code:
 Before the first superstep the initial message is applied to every vertex. After it,
 only edges next to a vertex that received a message in the previous superstep are
 evaluated (or only those whose source did), only vertices that receive a message are
-updated, and iteration stops when no message is sent or at ``max_supersteps``.
+updated, and iteration stops when no message is sent or at ``max_supersteps``. Edges are
+partitioned once, and each superstep stores only the vertices it updates, so a superstep costs
+what its messages cost, however large the settled rest of the graph is.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.session import cut_lineage, drop_scratch, store_state
+from sparsegraph.operators.rounds import PlacedArcs, VertexStates
 
 _MERGES = {"min": F.min, "max": F.max, "sum": F.sum}
 
@@ -41,13 +43,8 @@ def merge_messages(messages: DataFrame, merge: str | Callable[[Column], Column]
 
 def apply_messages(vertices: DataFrame, messages: DataFrame,
                    update: Callable[[Column, Column], Column]) -> DataFrame:
-    """``(id, attr, active)``: vertices that received a message are updated, the rest kept."""
-    joined = vertices.select("id", "attr").join(messages, "id", "left")
-    return joined.select(
-        "id",
-        F.when(F.col("msg").isNotNull(), update(F.col("attr"), F.col("msg"))).otherwise(F.col("attr")).alias("attr"),
-        F.col("msg").isNotNull().alias("active"),
-    )
+    """``(id, attr)``: the vertices that received a message, updated."""
+    return vertices.join(messages.hint("shuffle_hash"), "id").select("id", update(F.col("attr"), F.col("msg")).alias("attr"))
 
 
 def pregel(
@@ -72,35 +69,30 @@ def pregel(
     """
     if active not in ("out", "either"):
         raise ValueError("active must be 'out' or 'either'")
-    edge_cols = edges.columns
-    edges = cut_lineage(edges)
-    state = store_state(
-        vertices.select("id", update(F.col("attr"), initial).alias("attr"), F.lit(True).alias("active"))
-    )
+    states = VertexStates.start(vertices.select("id", update(F.col("attr"), initial).alias("attr")))
+    edge, vertex = F.struct(*edges.columns).alias("edge"), F.struct("id", "attr")
+    placed = {end: PlacedArcs.place(edges.select("src", "dst", edge), end) for end in (("src",) if active == "out" else ("src", "dst"))}
     for _ in range(max_supersteps):
-        senders = state.where("active") if active == "out" else state
-        senders = senders.select(F.struct("id", "attr").alias("src"), F.col("id").alias("_s"),
-                                 F.col("active").alias("_sa"))
-        targets = state.select(F.struct("id", "attr").alias("dst"), F.col("id").alias("_d"),
-                               F.col("active").alias("_da"))
-        trip = (
-            edges.select(F.struct(*edge_cols).alias("edge"), F.col("src").alias("_es"), F.col("dst").alias("_ed"))
-            .join(senders, F.col("_es") == F.col("_s"))
-            .join(targets, F.col("_ed") == F.col("_d"))
-            .where(F.col("_sa") | F.col("_da"))
-            .select("src", "edge", "dst")
-        )
-        messages = store_state(merge_messages(send_messages(trip, send), merge))
-        if messages.isEmpty():
-            drop_scratch(messages)
+        known, latest = states.current(), states.done
+        near = None
+        for end, arcs in placed.items():
+            other = "dst" if end == "src" else "src"
+            met = arcs.meet(states.changed().select(F.col("id").alias(end), vertex.alias("own")))
+            far = known.select(F.col("id").alias(other), vertex.alias("far"), "round")
+            # An edge between two active vertices is met from its source.
+            some = met.join(far, other).where(F.lit(end == "src") | (F.col("round") < latest))
+            some = some.select(F.col("own").alias(end), "edge", F.col("far").alias(other))
+            near = some if near is None else near.unionByName(some)
+        states.add(apply_messages(known, merge_messages(send_messages(near, send), merge), update))
+        if states.changed().isEmpty():
             break
-        previous, state = state, store_state(apply_messages(state, messages, update))
-        drop_scratch(messages)
-        drop_scratch(previous)
     else:
         if to_end:
             raise RuntimeError(f"messages were still sent after {max_supersteps} supersteps")
-    return state.select("id", "attr")
+    states.release()
+    for arcs in placed.values():
+        arcs.release()
+    return states.at()
 
 
 def min_label_program(vertices: DataFrame, arcs: DataFrame, max_supersteps: int = 5) -> DataFrame:

@@ -1,25 +1,26 @@
 """Minimum-label propagation and breadth-first search as rounds of joins.
 
-State is a vertex table; each round joins the vertices that changed in the previous
-round (the frontier) with the arcs, reduces the messages per target with a partial
-``min`` aggregation, and merges them into the state with one join. Only changed
-vertices send, so late rounds touch few rows; the result is the same as sending
-from every vertex, because an unchanged label cannot improve any target again.
-
-Every round ends in a reliable checkpoint (or a written stage table), so the plan
-never grows with the number of rounds and a lost executor only costs the current
-round. Python reads one flag per round to stop; no rows reach the driver.
+Each round joins the vertices that changed in the previous round (the frontier) with the
+arcs, reduces the messages per target with a partial ``min`` aggregation, and stores the
+vertices that improve. Only changed vertices send, so late rounds move and write few rows; the
+result is the same as sending from every vertex, because an unchanged label cannot
+improve any target again.
+
+Every round is stored (``operators.rounds``), so the plan never grows with the number of
+rounds and a lost executor only costs the current round. Python reads one flag per round
+to stop; no rows reach the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.operators.skew import hot_keys, lookup_join
-from sparsegraph.session import cut_lineage, drop_scratch, last_saved_round, save_round
+from sparsegraph.operators.rounds import PlacedArcs, VertexStates
+from sparsegraph.session import checkpoint_dir
 
 POLICIES = ("all", "declared", "endpoints")
 
@@ -62,56 +63,28 @@ def label_candidates(labels: DataFrame, arcs: DataFrame) -> DataFrame:
     return labels.select("id", F.col("label").alias("msg")).unionByName(sent)
 
 
-def hub_sources(arcs: DataFrame) -> list:
-    """Sources with so many arcs that those are not gathered by source to meet a frontier (at
-    most 1000 of them; see ``operators.skew``)."""
-    return [r[0] for r in hot_keys(arcs, "src").collect()]
+def propagate_step(states: VertexStates, arcs: PlacedArcs, shortcut: bool = False) -> DataFrame:
+    """``(id, label)``: the vertices that improve in one synchronous round, with their new labels.
 
+    Each vertex that changed in the last round sends its label along its arcs; a vertex
+    takes the least label it receives if that is below its own.
 
-def propagate_step(state: DataFrame, arcs: DataFrame, hubs: list | None = None) -> DataFrame:
-    """One synchronous round over ``state (id, label, changed)``.
-
-    Each changed vertex sends its label along its arcs; each vertex keeps the least
-    of its label and what it received. ``changed`` marks the vertices that improved.
-    The arcs of ``hubs`` stay in the tasks that hold them. The state and the messages meet
-    in one aggregation by id (one shuffle), which also reduces each vertex's messages
-    to their minimum.
-    """
-    frontier = state.where("changed").select(F.col("id").alias("src"), F.col("label").alias("sent"))
-    messages = lookup_join(arcs, frontier, "src", hot=hubs or []).select(
-        F.col("dst").alias("id"), F.col("sent").alias("label"), F.lit(False).alias("own")
-    )
-    own = state.select("id", "label", F.lit(True).alias("own"))
-    merged = own.unionByName(messages).groupBy("id").agg(
-        F.min(F.when(F.col("own"), F.col("label"))).alias("old"),
-        F.min("label").alias("label"),
-    )
-    return merged.where(F.col("old").isNotNull()).select(
-        "id", "label", (F.col("label") < F.col("old")).alias("changed")
-    )
-
-
-def shortcut_step(state: DataFrame, known: DataFrame) -> DataFrame:
-    """Replace each label by the label ``known`` holds for the vertex it names
-    (pointer jumping).
-
-    A label is always the id of a vertex that reaches this one, and every label in
-    ``known`` (the state of the round before) names a vertex reaching its own vertex,
-    so the jump keeps every label valid and roughly halves the remaining distance
-    along a chain. Only used when running to the fixed point, where the number of
-    hops does not matter. A vertex that improves is marked changed.
+    With ``shortcut``, a vertex also takes the label of the vertex that its own label names, if
+    that is lower still (pointer jumping). That vertex reaches this one, and so does whatever reaches it, so every
+    label stays valid, and the remaining distance along a chain is roughly halved. Only used when running
+    to the fixed point, where the number of hops does not matter.
     """
+    known = states.current()
+    sent = arcs.meet(states.changed().select(F.col("id").alias("src"), "label")).select(F.col("dst").alias("id"), "label")
+    if shortcut:
+        lowered = states.changed().select(F.col("id").alias("named"), F.col("label").alias("further"))
+        sent = sent.unionByName(known.join(lowered, F.col("label") == F.col("named")).select("id", F.col("further").alias("label")))
+    least = sent.groupBy("id").agg(F.min("label").alias("sent")).hint("shuffle_hash")
+    improved = known.join(least, "id").where("sent < label").select("id", F.col("sent").alias("label"))
+    if not shortcut:
+        return improved
     named = known.select(F.col("id").alias("label"), F.col("label").alias("further"))
-    return state.join(named, "label", "left").select(
-        "id",
-        F.least("label", "further").alias("label"),
-        (F.col("changed") | F.coalesce(F.col("further") < F.col("label"), F.lit(False))).alias("changed"),
-    )
-
-
-def start_state(vertices: DataFrame) -> DataFrame:
-    """Every vertex labelled by its own id, all of them due to send."""
-    return vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("changed"))
+    return named.join(improved.hint("shuffle_hash"), "label").select("id", F.least("label", "further").alias("label"))
 
 
 def propagate_labels(
@@ -128,46 +101,35 @@ def propagate_labels(
     A label is then the least id with a path of at most ``rounds`` arcs (as listed)
     to the vertex. ``rounds=None`` runs to the fixed point: the least id that reaches
     the vertex at all. ``stop_early`` ends as soon as a round changes no label, which
-    never changes the result. With ``stage``, the state after round k is written to
+    never changes the result. With ``stage``, the changes of round k are written to
     ``stage/round=k`` and a rerun resumes after the last complete round. ``on_round``
     receives ``(k, state)`` after every round, round 0 included. When running to the
     fixed point, ``shortcut`` adds a pointer-jumping step to every round, which takes
     the rounds from the graph's depth down to about its logarithm on long chains and
     leaves the fixed point unchanged.
     """
-    spark = graph.vertices.sparkSession
-    arcs = cut_lineage(graph.arcs.select("src", "dst"))
-    hubs = hub_sources(arcs)
-    done, state = 0, None
-    if stage is not None:
-        done, state = last_saved_round(spark, stage, rounds)
-    if state is None:
-        state = save_round(start_state(graph.vertices), stage, 0)
+    first = graph.vertices.select("id", F.col("id").alias("label"))
+    states = VertexStates.start(first, stage, rounds)
+    arcs = PlacedArcs.place(graph.arcs.select("src", "dst"))
     if on_round is not None:
-        on_round(0, state)
+        on_round(states.done, states.at())
     limit = rounds if rounds is not None else max_rounds
-    while done < limit:
-        if (stop_early or rounds is None) and done > 0 and state.where("changed").isEmpty():
-            break
-        done += 1
-        step = propagate_step(state, arcs, hubs)
-        if rounds is None and shortcut:
-            step = shortcut_step(step, state)
-        previous, state = state, save_round(step, stage, done)
-        if on_round is None:
-            drop_scratch(previous)
+    settled = lambda: states.done > 0 and states.changed().isEmpty()
+    while states.done < limit and not ((stop_early or rounds is None) and settled()):
+        states.add(propagate_step(states, arcs, shortcut and rounds is None))
         if on_round is not None:
-            on_round(done, state)
-    else:
-        if rounds is None and not state.where("changed").isEmpty():
-            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return state.select("id", "label")
+            on_round(states.done, states.at())
+    states.release()
+    arcs.release()
+    if rounds is None and not settled():
+        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    return states.at()
 
 
 def label_counts_by_round(graph: Graph, max_k: int = 10) -> DataFrame:
     """``(k, labels)``: distinct labels after k rounds, for k = 0..max_k.
 
-    One propagation run; after each round the checkpointed state contributes one
+    One propagation run; the state after each round contributes one
     aggregate row. Rounds after the fixed point repeat the last count.
     """
     counts: list[DataFrame] = []
@@ -185,41 +147,26 @@ def label_counts_by_round(graph: Graph, max_k: int = 10) -> DataFrame:
     return result
 
 
-def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000, both_ways: bool = False) -> DataFrame:
     """``(id, hops)``: fewest arcs from any source to every vertex reachable from one.
 
-    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first over a state
-    of all vertices (``hops`` null until reached): each round expands only the
-    vertices reached in the previous round, meets the state in one aggregation by id
-    and ends in one checkpoint.
+    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first: each round follows
+    the arcs of the vertices found in the previous one and stores those not found before. With ``both_ways``, which
+    promises that every arc is listed in both directions, those can only lie in the last two rounds, so
+    nothing else is read.
     """
-    arcs = cut_lineage(arcs.select("src", "dst").distinct())
-    hubs = hub_sources(arcs)
-    sources = cut_lineage(sources.select("id").distinct())
-    starts = sources.withColumn("start", F.lit(True))
-    ends = arcs.select(F.explode(F.array("src", "dst")).alias("id")).unionByName(sources.select("id")).distinct()
-    state = cut_lineage(
-        ends.join(starts, "id", "left").select(
-            "id", F.when(F.col("start"), F.lit(0)).cast("bigint").alias("hops")
-        )
-    )
+    spark = arcs.sparkSession
+    folder = f"{checkpoint_dir(spark)}/hops-{uuid.uuid4().hex}"
+    arcs = PlacedArcs.place(arcs.select("src", "dst").distinct())
+    level = lambda *hops: spark.read.schema("id bigint").parquet(*[f"{folder}/hops={k}" for k in hops])
+    sources.select(F.col("id").cast("bigint")).distinct().write.parquet(f"{folder}/hops=0")
     hops = 0
-    while True:
+    while not level(hops).isEmpty():
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
-        frontier = state.where(F.col("hops") == hops).select(F.col("id").alias("src"))
-        reached = lookup_join(arcs, frontier, "src", hot=hubs).select(
-            F.col("dst").alias("id"), F.lit(None).cast("bigint").alias("hops"), F.lit(True).alias("hit")
-        )
+        reached = arcs.meet(level(hops).withColumnRenamed("id", "src")).select(F.col("dst").alias("id")).distinct()
+        known = level(*range(max(0, hops - 1) if both_ways else 0, hops + 1))
+        reached.join(known, "id", "left_anti").write.parquet(f"{folder}/hops={hops + 1}")
         hops += 1
-        own = state.select("id", "hops", F.lit(False).alias("hit"))
-        step = own.unionByName(reached).groupBy("id").agg(
-            F.min("hops").alias("hops"), F.max("hit").alias("hit")
-        ).select(
-            "id", F.coalesce(F.col("hops"), F.when(F.col("hit"), F.lit(hops))).cast("bigint").alias("hops")
-        )
-        previous, state = state, cut_lineage(step)
-        drop_scratch(previous)
-        if state.where(F.col("hops") == hops).isEmpty():
-            break
-    return state.where(F.col("hops").isNotNull())
+    arcs.release()
+    return spark.read.schema("id bigint, hops bigint").parquet(folder)

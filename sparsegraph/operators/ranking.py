@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsegraph.operators.graph import vertices_from_edges
-from sparsegraph.operators.propagation import hub_sources
-from sparsegraph.operators.skew import lookup_join
+from sparsegraph.operators.rounds import PlacedArcs
 from sparsegraph.session import drop_scratch, store_state
 
 
@@ -21,12 +20,11 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, error: float = 5e-4, max_r
     """
     out = arcs.groupBy("src").agg(F.count("*").alias("n"))
     shares = arcs.groupBy("src", "dst").agg(F.count("*").alias("times")).join(out, "src")
-    shares = store_state(shares.select("src", "dst", (damping * F.col("times") / F.col("n")).alias("share")))
-    hubs = hub_sources(shares)
+    shares = PlacedArcs.place(shares.select("src", "dst", (damping * F.col("times") / F.col("n")).alias("share")))
     state = store_state(vertices_from_edges(arcs).select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("added")))
     for _ in range(max_rounds):
         senders = state.where("added > 0").select(F.col("id").alias("src"), "added")
-        sent = lookup_join(shares, senders, "src", hot=hubs).select(
+        sent = shares.meet(senders).select(
             F.col("dst").alias("id"), F.lit(0.0).alias("rank"), (F.col("added") * F.col("share")).alias("added")
         )
         own = state.select("id", "rank", F.lit(0.0).alias("added"))
@@ -34,6 +32,7 @@ def page_rank(arcs: DataFrame, damping: float = 0.85, error: float = 5e-4, max_r
         previous, state = state, store_state(sums.select("id", (F.col("rank") + F.col("added")).alias("rank"), "added"))
         drop_scratch(previous)
         if state.where(F.col("added") > error / (1 + error)).isEmpty():
+            shares.release()
             total = state.agg(F.sum("rank")).first()[0]
             return state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
     raise RuntimeError(f"ranks still changing after {max_rounds} rounds")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparsegraph.functions import formatting
 from sparsegraph.operators.components import component_sizes, connected_components, membership
-from sparsegraph.operators.graph import adjacency_to_edges, symmetric_arcs, undirected_pairs
+from sparsegraph.operators.graph import adjacency_to_edges, attach_labels, symmetric_arcs, undirected_pairs
 from sparsegraph.operators.pregel import min_label_program
 from sparsegraph.operators.propagation import (
     Graph,
@@ -27,7 +27,7 @@ from sparsegraph.operators.propagation import (
 )
 from sparsegraph.operators.skew import lookup_join
 from sparsegraph.plans.reference_sql import bounded_label_ctes
-from sparsegraph.session import store_state
+from sparsegraph.session import claim_stage, store_state
 from sparsegraph.sources.sinks import write_lines, write_text
 from sparsegraph.sources.tables import read_table
 from sparsegraph.sources.text import adjacency_lines, pooled_adjacency, read_text_lines
@@ -125,6 +125,13 @@ def component_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     return membership(converged_labels(_table_input(spark, data_dir)))
 
 
+def labelled_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjacency lists of all declared ids with the label of their component, so that later jobs can
+    work on components one by one without joining the graph with its labels again."""
+    inp = _table_input(spark, data_dir)
+    return attach_labels(pooled_adjacency(inp.rows), converged_labels(inp))
+
+
 def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many components have each size."""
     sizes = component_sizes(converged_labels(_table_input(spark, data_dir)))
@@ -156,7 +163,7 @@ def component_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _table_input(spark, data_dir)
     labels = converged_labels(inp)
     roots = labels.where(F.col("id") == F.col("label")).select("id")
-    hops = hop_distances(symmetric_arcs(inp.arcs), roots)
+    hops = hop_distances(symmetric_arcs(inp.arcs), roots, both_ways=True)
     return labels.join(hops, "id").groupBy("label").agg(
         F.count("*").alias("size"), F.max("hops").alias("depth")
     )
@@ -170,12 +177,12 @@ def component_diameter_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = _table_input(spark, data_dir)
     labels = store_state(converged_labels(inp))
     arcs = store_state(symmetric_arcs(inp.arcs))
-    first = labels.join(hop_distances(arcs, labels.where("id = label").select("id")), "id")
+    first = labels.join(hop_distances(arcs, labels.where("id = label").select("id"), both_ways=True), "id")
     depths = store_state(first.groupBy("label").agg(
         F.count("*").alias("size"), F.max("hops").alias("depth"),
         F.max_by("id", F.struct("hops", -F.col("id").cast("decimal(20,0)"))).alias("furthest"),
     ))
-    second = labels.join(hop_distances(arcs, depths.select(F.col("furthest").alias("id"))), "id")
+    second = labels.join(hop_distances(arcs, depths.select(F.col("furthest").alias("id")), both_ways=True), "id")
     lower = second.groupBy("label").agg(F.max("hops").alias("lower"))
     return depths.join(lower, "label").select(
         "label", "size", "lower", F.least(2 * F.col("depth"), F.col("size") - 1).alias("upper")
@@ -278,10 +285,11 @@ def _write_rejected(inp: AdjacencyInput, output_path: str) -> None:
 def run_component_report(spark: SparkSession, input_path: str, stage_path: str, output_path: str,
                          rounds: int = 5) -> DataFrame:
     """Five-round report, every id and neighbour a vertex. Labels are saved under
-    ``stage_path`` after every round and a rerun resumes after the last saved round;
-    writes ``label<TAB>size`` lines in ascending label and the rejected files."""
+    ``stage_path`` after every round and a rerun resumes after the last saved round, or fails
+    if the input is another one; writes ``label<TAB>size`` lines in ascending label and the rejected files."""
     inp = _read(spark, input_path)
     _write_rejected(inp, output_path)
+    claim_stage(stage_path, inp.rows)
     sizes = component_sizes(bounded_labels(inp, "all", rounds, stage=stage_path))
     write_text(sizes, output_path, formatting.COMPONENT_TAB, order=["label"])
     return sizes
@@ -310,10 +318,11 @@ def run_component_report_endpoints(spark: SparkSession, input_path: str, output_
 def run_component_report_converged(spark: SparkSession, input_path: str, stage_path: str,
                                    output_path: str) -> DataFrame:
     """True components; the edge state is saved under ``stage_path`` after every round
-    and a rerun resumes from it; fails rather than return partial labels; writes
+    and a rerun resumes from it, or fails if the input is another one; fails rather than return partial labels; writes
     ``label<TAB>size`` lines in ascending label."""
     inp = _read(spark, input_path)
     _write_rejected(inp, output_path)
+    claim_stage(stage_path, inp.rows)
     sizes = component_sizes(converged_labels(inp, stage=stage_path))
     write_text(sizes, output_path, formatting.COMPONENT_TAB, order=["label"])
     return sizes
@@ -386,6 +395,11 @@ COMPONENT_REPORT_CONVERGED_SQL = f"{_CONVERGED}\nSELECT label, size FROM sizes"
 
 COMPONENT_MEMBERSHIP_SQL = f"{_CONVERGED}\nSELECT id, label, size FROM labels JOIN sizes USING (label)"
 
+LABELLED_ADJACENCY_SQL = f"""{_CONVERGED},
+lists AS (SELECT id, list_sort(list_distinct(flatten(list(nbrs)))) AS neighbors FROM adj_rows GROUP BY id)
+SELECT id, label, neighbors FROM lists JOIN labels USING (id)
+"""
+
 COMPONENT_SIZE_HISTOGRAM_SQL = f"{_CONVERGED}\nSELECT size, count(*) AS components FROM sizes GROUP BY size"
 
 LARGEST_COMPONENTS_SQL = f"""{_CONVERGED}

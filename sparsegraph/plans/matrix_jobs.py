@@ -19,7 +19,7 @@ from sparsegraph.operators.matrix import (
     row_block_load,
     sum_cells,
 )
-from sparsegraph.session import checkpoint_dir, is_complete
+from sparsegraph.session import checkpoint_dir, claim_stage, is_complete
 from sparsegraph.sources.sinks import write_text
 from sparsegraph.sources.tables import read_table
 from sparsegraph.sources.text import Checked, cell_lines, read_text_lines
@@ -98,9 +98,11 @@ def staged_product(m: DataFrame, n: DataFrame, stage: str) -> DataFrame:
 
     The stage counts as complete only once Spark has committed it whole (its
     ``_SUCCESS`` marker); a rerun with a complete stage skips stage one, so a run
-    stopped in stage two resumes from the stored products.
+    stopped in stage two resumes from the stored products. A stage made from other matrices
+    is refused.
     """
     spark = m.sparkSession
+    claim_stage(stage, m, n)
     if not is_complete(spark, stage):
         partial_products(m, n).write.mode("overwrite").parquet(stage)
     return sum_cells(spark.read.parquet(stage))

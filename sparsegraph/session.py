@@ -8,6 +8,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -152,3 +153,21 @@ def last_saved_round(spark: SparkSession, stage: str, most: int | None = None) -
         if is_complete(spark, path):
             return k, spark.read.parquet(path)
     return 0, None
+
+
+def claim_stage(stage: str, *inputs: DataFrame) -> None:
+    """Tie a stage folder to the rows it is made from, or check that it was made from the same ones.
+
+    A digest of the rows, whatever their order, is kept beside the stage. Raises ``ValueError`` if the stage holds
+    work on other rows, so a rerun never goes on from results that do not belong to its input.
+    """
+    spark, place = inputs[0].sparkSession, stage.rstrip("/") + "_input"
+    sums = [rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))).first() for rows in inputs]
+    digest = " ".join(f"{n}:{total or 0}" for n, total in sums)
+    if is_complete(spark, place):
+        if [r["value"] for r in spark.read.text(place).collect()] != [digest]:
+            raise ValueError(f"{stage} was made from other input; choose another folder")
+    elif path_exists(spark, stage):
+        raise ValueError(f"nothing says what input {stage} was made from; choose another folder")
+    else:
+        spark.createDataFrame([(digest,)], "value string").write.mode("overwrite").text(place)

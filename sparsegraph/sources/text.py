@@ -160,9 +160,8 @@ def matrix_name(path: Column) -> Column:
 
 def pooled_adjacency(rows: DataFrame) -> DataFrame:
     """One row per declared id with every neighbour of all its lines, each once, ascending."""
-    return rows.groupBy("id").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("neighbors")))).alias("neighbors")
-    )
+    pairs = rows.select("id", F.explode_outer("neighbors").alias("neighbor")).distinct()
+    return pairs.groupBy("id").agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"))
 
 
 # Path-based readers: text files in, typed rows of accepted files out.

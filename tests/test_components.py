@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import rows, rows_per_task
 from sparsegraph.operators.components import component_sizes, connected_components, large_star, membership, small_star, survey
 from sparsegraph.operators.pregel import min_label_program
-from sparsegraph.operators.propagation import hop_distances, policy_graph, propagate_labels
+from sparsegraph.operators.propagation import hop_distances, policy_graph, propagate_labels, propagate_step
 from sparsegraph.plans.component_jobs import adjacency_input
 
 
@@ -187,18 +187,19 @@ def test_component_report_of_adjacency_and_candidates(spark):
     assert sorted(rows(label_candidates(labels, arcs))) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
-def test_salted_rounds_equal_plain_rounds(spark):
-    from sparsegraph.operators.propagation import propagate_step, start_state
+def test_rounds_with_hubs_equal_plain_rounds(spark):
+    from sparsegraph.operators.rounds import PlacedArcs, VertexStates
 
     rng = random.Random(4)
     # Vertex 0 is a hub: the source of most arcs.
     arcs = sorted({(0, rng.randrange(1, 400)) for _ in range(900)} | {(rng.randrange(400), rng.randrange(400)) for _ in range(300)})
     arcs_df = spark.createDataFrame(arcs, "src bigint, dst bigint")
-    verts = spark.createDataFrame([(v,) for v in range(400)], "id bigint")
-    state = start_state(verts)
-    plain = rows(propagate_step(state, arcs_df))
-    salted = rows(propagate_step(state, arcs_df, hubs=[0]))
-    assert sorted(plain) == sorted(salted)
+    states = VertexStates.start(spark.range(400).select("id", F.col("id").alias("label")))
+    plain, hubs = PlacedArcs.place(arcs_df), PlacedArcs.place(arcs_df, hub_rows=200)
+    assert (plain.hubs, hubs.hubs) == ([], [0])
+    least = {v: min([a for a, b in arcs if b == v], default=v) for v in range(400)}
+    want = sorted((v, label) for v, label in least.items() if label < v)
+    assert sorted(rows(propagate_step(states, plain))) == sorted(rows(propagate_step(states, hubs))) == want
     hops = hop_distances(arcs_df, spark.createDataFrame([(3,)], "id bigint"))
     assert dict(rows(hops))[3] == 0
 

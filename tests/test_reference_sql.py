@@ -48,6 +48,7 @@ CASES = [
     (c.component_report_converged, c.COMPONENT_REPORT_CONVERGED_SQL),
     (c.component_labels_bounded, c.COMPONENT_LABELS_BOUNDED_SQL),
     (c.component_membership, c.COMPONENT_MEMBERSHIP_SQL),
+    (c.labelled_adjacency, c.LABELLED_ADJACENCY_SQL),
     (c.component_size_histogram, c.COMPONENT_SIZE_HISTOGRAM_SQL),
     (c.largest_components, c.LARGEST_COMPONENTS_SQL),
     (c.unsettled_vertices, c.UNSETTLED_VERTICES_SQL),

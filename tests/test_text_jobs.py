@@ -89,10 +89,15 @@ def test_matrix_jobs_layouts_and_staging(spark, scratch):
     matrix_jobs.run_matrix_multiply_staged(spark, m, n, stage, out2)
     assert read_lines(out2) == ["1,1\t-25.0", "1,0\t9.0", "0,1\t-39.0", "0,0\t16.0"]
     assert os.path.exists(os.path.join(stage, "_SUCCESS"))
-    # A rerun with a complete stage reads the stored products instead of the input.
-    write_files(scratch, {"m/a.txt": "0,0,1\n"})
+    # A rerun with a complete stage reads the stored products and leaves them as they are.
+    written = {f: os.stat(os.path.join(stage, f)).st_mtime_ns for f in os.listdir(stage)}
     again = matrix_jobs.run_matrix_multiply_staged(spark, m, n, stage, out2)
     assert sorted(rows(again)) == [(0, 0, 16.0), (0, 1, -39.0), (1, 0, 9.0), (1, 1, -25.0)]
+    assert written == {f: os.stat(os.path.join(stage, f)).st_mtime_ns for f in os.listdir(stage)}
+    # A stage of another input is refused.
+    write_files(scratch, {"m/a.txt": "0,0,1\n"})
+    with pytest.raises(ValueError, match="other input"):
+        matrix_jobs.run_matrix_multiply_staged(spark, m, n, stage, out2)
 
 
 def test_component_jobs_layouts(spark, scratch):
