@@ -249,6 +249,12 @@ def test_similar_lines_are_found_among_many_that_share_a_phrase(spark):
     assert removed_lines(spark, lines + copies) == set(range(len(lines), len(lines) + len(copies)))
 
 
+def test_lines_of_a_million_characters_are_compared(spark):
+    rng = random.Random(8)
+    first, other = made_up_lines(rng, 2, lambda i: 170_000)
+    assert removed_lines(spark, [first, other, edited(rng, first, True)]) == {2}
+
+
 def test_long_lines_of_few_words_are_removed_too(spark):
     lines = ["本网站所有内容未经许可不得转载", "สงวนลิขสิทธิ์ตามกฎหมาย", "Datenschutzbestimmungen Nutzungsbedingungen", "Home"]
     assert removed_lines(spark, lines * 2) == {4, 5, 6}
