@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -24,12 +25,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from sparsegraph.sources.tables import read_table
 
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 1
+#: Characters of white space in a row that ``tiktoken`` surely takes.
+LONG_SPACE = 100_000
 PIECES = (
     "start bigint, length bigint, ids binary, loss_tokens bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
 )
@@ -49,14 +53,26 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
 
 
-_encodings: dict[str, tiktoken.Encoding] = {}
+_encoders: dict[str, Callable[[str], list[int]]] = {}
 
 
-def _encoding(name: str, ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """One encoder per Python process and vocabulary."""
-    if name not in _encodings:
-        _encodings[name] = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-    return _encodings[name]
+def encoder(name: str, tokenizer_json: str) -> Callable[[str], list[int]]:
+    """The ids of a text, as the ``tokenizers`` library gives them by default; one encoder per Python process and vocabulary.
+
+    ``tiktoken`` is several times as fast, but fails on very long white space, so texts with that go to the other library.
+    """
+    if name not in _encoders:
+        special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+        fast = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer_json), special_tokens=special)
+        slow = Tokenizer.from_str(tokenizer_json)
+
+        def encode(text: str) -> list[int]:
+            if len(text) > LONG_SPACE and max(map(len, re.findall(r"\s+", text)), default=0) > LONG_SPACE:
+                return slow.encode(text, add_special_tokens=False).ids
+            return fast.encode(text, allowed_special="all")
+
+        _encoders[name] = encode
+    return _encoders[name]
 
 
 @dataclass
@@ -148,7 +164,7 @@ def pack_examples(
     """Pieces of all ``examples`` as they lie in packed training sequences.
 
     Every text is encoded whole (a null counts as empty; strings that name special
-    tokens are ordinary text) and ends with ``end_id``, so an empty text still makes one
+    tokens become those) and ends with ``end_id``, so an empty text still makes one
     token. ``prompt`` may name a column whose text goes first and bears no loss, as in
     instruction data. Repeated rows are packed as often as they occur; other columns
     are ignored; an empty table gives no pieces.
@@ -159,13 +175,13 @@ def pack_examples(
     """
     spark, limits = examples.sparkSession, limits or Limits()
     with open(tokenizer_file, encoding="utf-8") as f:
-        ranks = spark.sparkContext.broadcast(byte_ranks(f.read()))
+        vocabulary = spark.sparkContext.broadcast(f.read())
     name = os.path.abspath(tokenizer_file)
     rows = examples.select(F.col(key).alias("key"), F.col(text).alias("text"), (F.col(prompt) if prompt else F.lit(None).cast("string")).alias("prompt"))
     schema = f"`{key}` {examples.schema[key].dataType.simpleString()}, {PIECES}"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(name, ranks.value).encode_ordinary
+        encode = encoder(name, vocabulary.value)
         packer = _Packer(limits, TaskContext.get().partitionId() << 40)
         out = []
 

@@ -78,11 +78,19 @@ def test_words_are_split_and_hashed_alike_everywhere(texts):
     assert len(set(seen.values())) == len(seen)
 
 
+def test_packing_takes_long_white_space_and_special_tokens(spark):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["a" + " " * 1_000_000 + "b", "see <|endoftext|> here", "<|endoftext|>", "\n" * 150_000]
+    pieces = packing.pack_examples(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).toPandas()
+    for i, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(pieces[pieces.doc_id == i].sort_values("start").ids), "<u4")
+        assert ids.tolist() == [*Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_packing_is_an_exact_round_trip(docs, none, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_examples(docs, file, limits=packing.Limits(tokens=256, segments=4, loss_tokens=200, window=8), prompt="doc").toPandas()
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     encode = lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
     for doc_id, own in pieces.groupby("doc_id"):
         ids = np.frombuffer(b"".join(bytes(b) for b in own.sort_values("start")["ids"]), "<u4").tolist()
