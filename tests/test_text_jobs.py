@@ -6,6 +6,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from conftest import rows
 
 from sparsegraph.plans import component_jobs, degree_jobs, link_io_jobs, matrix_jobs
