@@ -3,24 +3,26 @@
 Two sets of shingles with a Jaccard similarity of 0.8 share most of them. Order all
 shingles with rare ones first: then sets that are similar share one among the first few of
 each (the prefix), so only documents that meet in such a shingle need to be compared.
-Shingles that very many documents hold make poor meeting points. Where a prefix reaches
-them, it is extended by one and indexed by pairs of shingles.
+Shingles that many documents hold make poor meeting points. Where a prefix reaches them, they
+are dealt into classes, the prefix is extended by one shingle for each class, and pairs of
+shingles of one class are the meeting points.
 
 Groups of copies can be large, so documents are not compared in all pairs. Equal sets are
-one node from the start. At every meeting point, nodes are first compared with one of them;
-only those that end up in different groups are then compared with each other. A small
-histogram of each set bounds every overlap from above, so whole sets are only fetched for
-pairs that can be similar.
+one node from the start. At every meeting point, nodes are first compared with the one that has
+least of its own; only those that end up in different groups are then compared with each other.
+How far down a set its meeting point lies bounds the overlap from above, and so does a small
+histogram of each set. So whole sets are only fetched for pairs that can be similar.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparsegraph.llm.sums import BLOCKS, add_blocks, block_rows, gathered
@@ -29,11 +31,11 @@ from sparsegraph.operators.components import connected_components
 from sparsegraph.session import cut_lineage, release_scratch
 from sparsegraph.sources.tables import read_table
 
-#: A shingle is frequent if one document in so many holds it.
-FREQUENT = 1000
-#: Sets up to this size are indexed by pairs of frequent shingles, larger ones by single
-#: frequent shingles: the number of pairs grows with the square of the size.
-PAIRED = 300
+#: A shingle is frequent if so many documents hold it, and one in so many. The second keeps the list
+#: of frequent shingles within 10,000 times the mean size of a set.
+MANY, FREQUENT = 16, 10_000
+#: Sizes of sets that meet are told apart in steps of this factor.
+STEP = 1.04
 #: Classes of the histograms, and of the filter that finds texts whose sets are needed.
 CLASSES, FILTER = 256, 1 << 22
 #: Pairs are verified in so many parts, as each pair takes a whole set through the shuffle.
@@ -70,22 +72,41 @@ def frequent_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush()
 
 
-def meeting_points(shingles: np.ndarray, often: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set: any similar set has at least one of them too."""
+def classes(n: int) -> int:
+    """How many classes the frequent shingles of a set of size ``n`` are dealt into: a sixteenth to a quarter of it."""
+    return 1 << max(0, (n.bit_length() - 1) // 2 * 2 - 2)
+
+
+def meeting_points(shingles: np.ndarray, level: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Signatures of one set, and the most it can share with another set that it first meets there.
+
+    Any similar set has at least one of the signatures too. ``level`` is 0 for rare shingles and grows with
+    the number of documents that hold one.
+    """
     n = len(shingles)
-    if not n:
-        return shingles
     prefix = n - needed(n, percent) + 1
-    rare, common = shingles[~often], shingles[often]
-    found = [rare[:prefix]]
-    if len(rare) < prefix:
-        if n > PAIRED * percent / 100:
-            found.append(common[: prefix - len(rare)])
-        if n * percent / 100 <= PAIRED:
-            some = common[: prefix + 1 - len(rare)]
-            i, j = np.triu_indices(len(some), 1)
-            found.append(mix(some[i] * np.uint64(3) + mix(some[j])))
-    return np.concatenate(found)
+    rare = shingles[level == 0][:prefix]
+    points, rest = [rare], [n - np.arange(len(rare))]
+    missing = prefix - len(rare)
+    if n and missing:
+        common = shingles[level > 0][np.argsort(level[level > 0], kind="stable")]
+        # Similar sets use the same number of classes at least once: that of the larger one.
+        for number in {classes(n), classes(n * 100 // percent)}:
+            kind = (mix(common) % np.uint64(number)).astype(np.int64)
+            first = np.zeros(len(common), bool)
+            first[np.unique(kind, return_index=True)[1]] = True
+            # Sets that share no two shingles of a class share one of each class at most.
+            end = int(np.searchsorted(np.cumsum(~first), missing)) + 1
+            most = n - len(rare) - np.arange(len(common)) + np.cumsum(first) - first
+            order = np.argsort(kind[:end], kind="stable")
+            for apart in range(1, len(order)):
+                at = np.flatnonzero(kind[order[apart:]] == kind[order[:-apart]])
+                if not len(at):
+                    break
+                i, j = order[at], order[at + apart]
+                points.append(mix(common[i] * np.uint64(3) + mix(common[j] + np.uint64(number))))
+                rest.append(most[j])
+    return np.concatenate(points), np.concatenate(rest)
 
 
 def set_nodes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -94,33 +115,47 @@ def set_nodes(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
 
 
-def indexed(docs: DataFrame, frequent: np.ndarray, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``node`` (alike for equal sets, null for none), ``points``
-    and ``shape``, the histogram of the set (left out of sets too large for it)."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def indexed(docs: DataFrame, frequent: np.ndarray, levels: np.ndarray, percent: int) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``node`` (alike for equal sets, null for none), ``points`` with the ``rest`` that
+    can be shared from there on, and ``shape``, the histogram of the set (left out of sets too large for it)."""
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, levels))
 
-    @F.arrow_udf("struct<n: bigint, node: bigint, points: array<bigint>, shape: binary>")
+    @F.arrow_udf("struct<n: bigint, node: bigint, points: array<bigint>, rest: array<bigint>, shape: binary>")
     def index(column: pa.Array) -> pa.Array:
+        frequent, levels = shared.value
         sizes, nodes, points, shapes = [], [], [], []
         for b in blocks(pa.record_batch([column], ["text"])):
             shingles, bounds = shingle_sets(words(*utf8(b.column(0))))
-            at = np.minimum(np.searchsorted(shared.value, shingles), max(len(shared.value) - 1, 0))
-            often = shared.value[at] == shingles if len(shared.value) else np.zeros(len(shingles), bool)
+            at = np.minimum(np.searchsorted(frequent, shingles), max(len(frequent) - 1, 0))
+            level = np.where(frequent[at] == shingles, levels[at], 0) if len(frequent) else np.zeros(len(shingles), np.int8)
             sizes.append(np.diff(bounds))
             nodes.append(set_nodes(shingles, bounds))
             rows = np.repeat(np.arange(b.num_rows), sizes[-1])
             shape = np.bincount(rows * CLASSES + (shingles % np.uint64(CLASSES)).astype(np.int64), minlength=b.num_rows * CLASSES).reshape(-1, CLASSES)
             shapes += [h.astype(np.uint8).tobytes() if top < 256 else None for h, top in zip(shape, shape.max(axis=1, initial=0))]
-            points += [meeting_points(shingles[a:z], often[a:z], percent) for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+            points += [meeting_points(shingles[a:z], level[a:z], percent) for a, z in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
         n = np.concatenate([np.zeros(0, np.int64), *sizes])
         node = np.concatenate([np.zeros(0, np.uint64), *nodes]).view(np.int64)
-        lists = pa.ListArray.from_arrays(
-            np.r_[0, np.cumsum([len(p) for p in points])].astype(np.int32), np.concatenate([np.zeros(0, np.uint64), *points]).view(np.int64)
+        ends = np.r_[0, np.cumsum([len(p) for p, _ in points])].astype(np.int32)
+        point = np.concatenate([np.zeros(0, np.uint64), *(p for p, _ in points)]).view(np.int64)
+        rest = np.concatenate([np.zeros(0, np.int64), *(r for _, r in points)])
+        return pa.StructArray.from_arrays(
+            [pa.array(n), pa.array(node, mask=n == 0), *(pa.ListArray.from_arrays(ends, v) for v in (point, rest)), pa.array(shapes, pa.binary())],
+            ["n", "node", "points", "rest", "shape"],
         )
-        return pa.StructArray.from_arrays([pa.array(n), pa.array(node, mask=n == 0), lists, pa.array(shapes, pa.binary())], ["n", "node", "points", "shape"])
 
     rows = docs.select("doc_id", index(F.coalesce("text", F.lit(""))).alias("x"))
-    return rows.select("doc_id", F.col("x.n").alias("n_shingles"), F.col("x.node").alias("node"), F.col("x.points").alias("points"), F.col("x.shape").alias("shape"))
+    return rows.select("doc_id", F.col("x.n").alias("n_shingles"), "x.node", "x.points", "x.rest", "x.shape")
+
+
+def document_index(docs: DataFrame, percent: int) -> DataFrame:
+    """``indexed`` documents, with the shingles counted that many of them hold."""
+    found = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(frequent_here, "shingle bigint, n bigint")
+    often = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= max(MANY, docs.count() / FREQUENT))
+    often = often.select("shingle", F.floor(F.log2("n")).cast("tinyint").alias("level")).toPandas()
+    frequent, levels = often["shingle"].to_numpy(np.int64).view(np.uint64), often["level"].to_numpy(np.int8)
+    order = np.argsort(frequent)
+    return cut_lineage(indexed(docs, frequent[order], levels[order], percent))
 
 
 def _similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -195,27 +230,52 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def meetings(index: DataFrame) -> DataFrame:
-    """``(point, node, centre)``: meeting points of two nodes or more, with one of them as the centre."""
-    points = index.where("node is not null").select(F.explode("points").alias("point"), "node")
-    shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre <> last").drop("last"))
+    """``(point, node, n, rest)``: meeting points of two nodes or more."""
+    some = index.where("node is not null")
+    points = some.select(F.explode("points").alias("point"), "node")
+    shared = cut_lineage(points.groupBy("point").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first <> last").select("point"))
     release_scratch(index.sparkSession)
-    return cut_lineage(points.join(shared, "point").distinct())
+    placed = some.select("node", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("points", "rest")).alias("at"))
+    return cut_lineage(placed.select("at.points", "node", "n", "at.rest").withColumnRenamed("points", "point").join(shared, "point").distinct())
+
 
+def _room(percent: int) -> Column:
+    """Whether two nodes ``a`` and ``b`` can be similar if they first meet at this point."""
+    return F.least("rest_a", "rest_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
 
-def untried(met: DataFrame, edges: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) that meet but are still in different groups of ``edges``.
 
-    At each point, nodes outside its largest group are paired with all others.
+def _side(met: DataFrame, side: str) -> DataFrame:
+    return met.withColumnsRenamed({"node": side} | {c: f"{c}_{side}" for c in ("n", "rest", "group", "outside")})
+
+
+def centred(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of every node and the centre of each of its points: the node with least of its own."""
+    centre = met.groupBy("point").agg(F.min(F.struct((F.col("n") - F.col("rest")).alias("own"), "node", "n", "rest")).alias("c"))
+    pairs = _side(met, "b").join(_side(centre.select("point", "c.node", "c.n", "c.rest"), "a"), "point").where("a <> b")
+    return pairs.where(_room(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def untried(met: DataFrame, edges: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``a``, ``b``) that meet and can be similar but are still in different groups of ``edges``.
+
+    At each point, nodes outside its largest group are paired with all others whose size leaves room for a link.
     """
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
-    grouped = cut_lineage(met.drop("centre").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    grouped = cut_lineage(met.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
     most = grouped.groupBy("point", "group").agg(F.count("*").alias("n")).groupBy("point").agg(
         F.max_by("group", F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")
-    ).where("groups > 1")
-    split = cut_lineage(grouped.join(cut_lineage(most), "point"))
-    outside = split.where(F.col("group") != F.col("largest")).select("point", F.col("node").alias("x"), F.col("group").alias("group_x"))
-    across = outside.join(split.select("point", F.col("node").alias("y"), "group"), "point").where("group_x <> group")
-    return across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    ).where("groups > 1").drop("groups")
+    split = cut_lineage(grouped.join(cut_lineage(most), "point").withColumn("outside", F.col("group") != F.col("largest")).drop("largest"))
+    step = lambda n: F.floor(F.log(n) / math.log(STEP))
+    # The smaller set of a pair waits at its own size; the larger one looks at all sizes that leave room.
+    least, top = F.col("n") * percent / 100, F.least("n", F.col("rest") * (100 + percent) / percent - F.col("n"))
+    smaller = _side(split.withColumn("size", step(F.col("n"))), "a")
+    larger = _side(split.where(top >= least).withColumn("size", F.explode(F.sequence(step(least * 0.9999), step(top * 1.0001)))), "b")
+    found = [
+        x.join(y, ["point", "size"]).where("n_a <= n_b and group_a <> group_b").where(_room(percent)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        for x, y in ((smaller.where("outside_a"), larger), (smaller.where("not outside_a"), larger.where("outside_b")))
+    ]
+    return found[0].unionByName(found[1]).distinct()
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -225,26 +285,22 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     similarity of ``percent`` or more; ``component_id`` is the smallest ``doc_id`` that links
     lead to. A-Z are lowered, words are split at ASCII white space, and fewer than five words are
     one shingle. A null text or one without words has no shingles and no links. Rows may
-    repeat. Shingles are told apart by 64-bit hashes.
+    repeat. Shingles are told apart by 64-bit hashes. ``percent`` is 67 or more.
     """
-    found = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(frequent_here, "shingle bigint, n bigint")
-    often = found.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") * FREQUENT >= docs.count()).select("shingle").toPandas()
-    index = cut_lineage(indexed(docs, np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64)), percent))
-
+    index = document_index(docs, percent)
     met = meetings(index)
     release_scratch(docs.sparkSession)
     nodes = cut_lineage(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("shape").alias(f"shape_{k}")) for k in "ab")
-        sized = pairs.join(a, "a").join(b, "b").where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-        near = cut_lineage(possible(sized, percent))
+        near = cut_lineage(possible(pairs.join(a, "a").join(b, "b"), percent))
         release_scratch(docs.sparkSession)
         return verified(docs, near, percent)
 
-    tried = met.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct()
+    tried = cut_lineage(centred(met, percent))
     edges = links(tried)
-    rest = cut_lineage(untried(met, edges).join(tried, ["a", "b"], "left_anti"))
+    rest = cut_lineage(untried(met, edges, percent).join(tried, ["a", "b"], "left_anti"))
     # What led to these pairs can be deleted before whole sets are shuffled.
     del met, tried
     release_scratch(docs.sparkSession)

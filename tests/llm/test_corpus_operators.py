@@ -184,15 +184,43 @@ def test_language_samples_come_from_all_parts_of_texts(spark):
 
 def test_meeting_points_meet_for_every_similar_pair():
     rng = np.random.default_rng(2)
-    for n in (2, 5, 40, 239, 241, 300, 376, 900):
-        a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
-        kept = rng.permutation(len(a))[: math.ceil(0.9 * len(a))]
-        b = np.unique(np.r_[a[kept], rng.integers(0, 2**63, len(a) // 10).astype(np.uint64)])
-        if 100 * len(np.intersect1d(a, b)) < 80 * len(np.union1d(a, b)):
-            continue
-        for share in (1, 2, 10):
-            points = [set(near_copies.meeting_points(s, s % np.uint64(share) == 0, 80).tolist()) for s in (a, b)]
-            assert points[0] & points[1]
+    compared = 0
+    for n in (2, 4, 5, 9, 15, 16, 40, 60, 64, 239, 241, 255, 300, 900, 1100):
+        for overlap in (0.81, 0.9, 0.95) * 5:
+            a = np.unique(rng.integers(0, 2**63, n).astype(np.uint64))
+            kept = rng.permutation(len(a))[: math.ceil(overlap * len(a))]
+            b = np.unique(np.r_[a[kept], rng.integers(0, 2**63, rng.integers(0, len(a) // 10 + 1)).astype(np.uint64)])
+            shared, total = len(np.intersect1d(a, b)), len(a) + len(b)
+            if 100 * shared < 80 * (total - shared):
+                continue
+            compared += 1
+            for share in (1, 2, 10):
+                level = lambda s: np.where(s % np.uint64(share) == 0, 1 + s % np.uint64(3), 0).astype(np.int8)
+                x, y = (dict(zip(*(v.tolist() for v in near_copies.meeting_points(s, level(s), 80)))) for s in (a, b))
+                assert any(180 * min(x[p], y[p]) >= 80 * total for p in x.keys() & y.keys())
+    assert compared > 100
+
+
+def test_pairs_grow_with_the_number_of_copies_not_its_square(spark):
+    """Copies of one text with more and more words changed: many are similar to the text but not to each other."""
+    rng = random.Random(8)
+    base = sentence(rng, 200).split(" ")
+
+    def changed(i):
+        text = list(base)
+        for k in range(i % 8):
+            text[rng.randrange(200)] = f"changed{i}x{k}"
+        return " ".join(text)
+
+    def compared(n):
+        rows = spark.createDataFrame([(i, changed(i)) for i in range(n)], "doc_id long, text string")
+        index = near_copies.document_index(rows, 80)
+        met = near_copies.meetings(index)
+        centred = near_copies.centred(met, 80)
+        return centred.count() + near_copies.untried(met, centred, 80).count()
+
+    few, many = compared(200), compared(800)
+    assert 0 < many < 6 * few
 
 
 def test_repeated_lines_stay_once(spark, none):
