@@ -18,7 +18,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,6 @@ MANY, FREQUENT = 16, 10_000
 STEP = 1.04
 #: Classes of the histograms, and of the filter that finds texts whose sets are needed.
 CLASSES, FILTER = 256, 1 << 22
-#: Pairs are verified in so many parts, as each pair takes a whole set through the shuffle.
-PARTS = 4
 
 
 def needed(size: int, percent: int) -> int:
@@ -221,12 +218,7 @@ def verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("y"))
-    found = []
-    for part in range(PARTS):
-        some = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(PARTS)) == part)
-        found.append(cut_lineage(some.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b")))
-        release_scratch(docs.sparkSession)
-    return reduce(DataFrame.unionByName, found)
+    return cut_lineage(pairs.join(left, "a").join(right, "b").where(linked("x", "y")).select("a", "b"))
 
 
 def meetings(index: DataFrame) -> DataFrame:
