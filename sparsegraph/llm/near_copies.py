@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from sparsegraph.llm.sums import BLOCKS, add_blocks, block_rows, gathered
 from sparsegraph.llm.words import blocks, mix, shingle_sets, utf8, words
 from sparsegraph.operators.components import connected_components
-from sparsegraph.session import cut_lineage, release_scratch
+from sparsegraph.session import cut_lineage, drop_scratch, release_scratch, store_state
 from sparsegraph.sources.tables import read_table
 
 #: A shingle is frequent if so many documents hold it, and one in so many. The second keeps the list
@@ -152,7 +152,7 @@ def document_index(docs: DataFrame, percent: int) -> DataFrame:
     often = often.select("shingle", F.floor(F.log2("n")).cast("tinyint").alias("level")).toPandas()
     frequent, levels = often["shingle"].to_numpy(np.int64).view(np.uint64), often["level"].to_numpy(np.int8)
     order = np.argsort(frequent)
-    return cut_lineage(indexed(docs, frequent[order], levels[order], percent))
+    return store_state(indexed(docs, frequent[order], levels[order], percent))
 
 
 def _similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
@@ -283,6 +283,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     met = meetings(index)
     release_scratch(docs.sparkSession)
     nodes = cut_lineage(index.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("n"), F.first("shape").alias("shape")))
+    rows = cut_lineage(index.select("doc_id", "n_shingles", "node"))
+    # The meeting points take most of the disk and are not needed any more.
+    drop_scratch(index)
 
     def links(pairs: DataFrame) -> DataFrame:
         a, b = (nodes.select(F.col("node").alias(k), F.col("n").alias(f"n_{k}"), F.col("shape").alias(f"shape_{k}")) for k in "ab")
@@ -300,11 +303,11 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     groups = connected_components(edges.select(F.col("a").alias("src"), F.col("b").alias("dst"))).withColumnsRenamed({"id": "node", "label": "group"})
     named = nodes.select("node").join(groups, "node", "left").select("node", F.coalesce("group", "node").alias("group"))
-    first = index.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
+    first = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
     least = cut_lineage(first.join(named, "node"))
     smallest = cut_lineage(least.groupBy("group").agg(F.min("first").alias("component_id")))
     labels = cut_lineage(least.join(smallest, "group").select("node", "component_id"))
-    return index.select("doc_id", "n_shingles", "node").join(labels, "node", "left").select(
+    return rows.join(labels, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
