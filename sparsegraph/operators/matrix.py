@@ -25,7 +25,7 @@ def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
     return cells.where((F.col("matrix") == name) & F.col("v").isNotNull()).select("i", "j", "v")
 
 
-def partial_products(m: DataFrame, n: DataFrame, side: int = 10_000) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, side: int = 1000) -> DataFrame:
     """``(i, j, v)``: one row per pair of an M cell (i, k) and an N cell (k, j), v = product.
 
     An inner index that makes more than ``side * side`` products is worked on in tiles of

@@ -92,6 +92,15 @@ def test_an_index_heavy_on_both_sides_is_cut_into_tiles(spark, large_tables):
     assert len(rows_per_task(left.join(right, "k"))) == 1
 
 
+def test_a_task_makes_no_more_pairs_when_there_are_more_keys(spark, large_tables):
+    from sparsegraph.operators.skew import grid_join
+
+    # 300 keys make 10,000 pairs each.
+    left, right = (spark.range(30_000).selectExpr("id % 300 AS k", f"id AS {c}") for c in "ab")
+    per_task = rows_per_task(grid_join(left, right, "k", side=100))
+    assert sum(per_task) == 3_000_000 and max(per_task) < 120_000
+
+
 def test_tiled_product_equals_plain_product(spark):
     from sparsegraph.operators.matrix import partial_products, sum_cells
 
