@@ -40,19 +40,28 @@ def strong_components(edges: DataFrame, max_passes: int = 1000) -> DataFrame:
     raise RuntimeError(f"components not settled after {max_passes} passes")
 
 
+def lists_sent(above: DataFrame) -> DataFrame:
+    """``(low, mid, rest)``: for each edge from ``low`` to one of the ends ``above`` it, the ends that follow in the list."""
+    edges = above.select("low", F.posexplode("above").alias("at", "mid"), "above").where(F.col("at") + 1 < F.size("above"))
+    return edges.select("low", "mid", F.slice("above", F.col("at") + 2, F.size("above")).alias("rest"))
+
+
 def clustering(edges: DataFrame) -> DataFrame:
     """``(id, degree, triangles, coefficient)`` of the simple undirected graph of ``edges``.
 
-    Every edge points to its end of higher degree, so even a hub has few edges of its own to pair.
+    Every edge points to its end of higher degree, so even a hub has few edges of its own. A vertex sends to each end
+    of those the ends above it, as one list, and the receiver looks for its own among them.
     """
     pairs = store_state(undirected_pairs(edges))
     degrees = store_state(pairs.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count("*").alias("degree")))
     u, v = (degrees.select(F.col("id").alias(k), F.struct("degree", "id").alias(f"at_{k}")) for k in "uv")
-    ends = pairs.join(u, "u").join(v, "v")
-    pointed = store_state(ends.select(F.least("at_u", "at_v")["id"].alias("low"), F.greatest("at_u", "at_v")["id"].alias("high")))
-    wedges = pointed.select("low", F.col("high").alias("u")).join(pointed.select("low", F.col("high").alias("v")), "low").where("u < v")
-    corners = wedges.join(pairs, ["u", "v"]).select(F.explode(F.array("low", "u", "v")).alias("id"))
-    counts = corners.groupBy("id").agg(F.count("*").alias("triangles"))
+    ends = pairs.join(u, "u").join(v, "v").select(F.least("at_u", "at_v")["id"].alias("low"), F.greatest("at_u", "at_v").alias("high"))
+    above = store_state(ends.groupBy("low").agg(F.sort_array(F.collect_list("high"))["id"].alias("above")))
+    met = lists_sent(above).join(above.withColumnsRenamed({"low": "mid", "above": "own"}), "mid").select("low", "mid", F.array_intersect("rest", "own").alias("tops"))
+    corner = lambda at, n: F.struct(F.col(at).alias("id") if isinstance(at, str) else at.alias("id"), n.cast("bigint").alias("n"))
+    both = F.array(corner("low", F.size("tops")), corner("mid", F.size("tops")))
+    corners = met.where(F.size("tops") > 0).select(F.inline(F.concat(both, F.transform("tops", lambda top: corner(top, F.lit(1))))))
+    counts = corners.groupBy("id").agg(F.sum("n").alias("triangles"))
     found = degrees.join(counts, "id", "left").select("id", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"))
     possible = F.col("degree") * (F.col("degree") - 1) / 2
     return found.withColumn("coefficient", F.when(F.col("degree") > 1, F.col("triangles") / possible))

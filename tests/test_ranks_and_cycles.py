@@ -7,7 +7,7 @@ import random
 import pytest
 from conftest import rows
 
-from sparsegraph.operators.cycles import clustering, strong_components
+from sparsegraph.operators.cycles import clustering, lists_sent, strong_components
 from sparsegraph.operators.ranking import page_rank
 from sparsegraph.plans.component_jobs import component_diameter_bounds, run_adjacency_repair
 from sparsegraph.plans.degree_jobs import run_page_rank
@@ -73,6 +73,14 @@ def test_clustering_of_a_square_with_one_diagonal(spark):
     assert got == [(1, 3, 2, 2 / 3), (2, 2, 1, 1.0), (3, 3, 2, 2 / 3), (4, 3, 1, 1 / 3), (5, 1, 0, None)]
 
 
+def test_triangles_are_found_with_one_list_per_edge(spark):
+    n = 30
+    above = spark.createDataFrame([(i, list(range(i + 1, n))) for i in range(n - 1)], "low bigint, above array<bigint>")
+    assert lists_sent(above).count() < n * (n - 1) / 2
+    arcs = [(i, j) for i in range(n) for j in range(i)]
+    assert {r[1:] for r in rows(clustering(graph(spark, arcs)))} == {(n - 1, (n - 1) * (n - 2) // 2, 1.0)}
+
+
 def test_diameter_bounds(spark, scratch):
     # A path whose least id lies in the middle, a triangle, and a vertex on its own.
     lines = ["5,1", "1,9", "9,8", "20,21,22", "21,22", "30"]
