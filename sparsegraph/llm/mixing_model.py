@@ -222,18 +222,33 @@ class MixingModel:
         return np.bincount(text, total, len(counts)) / np.log(10), ends
 
 
-def train(docs: DataFrame, text: str = "text", warm_up: int = 300) -> MixingModel:
-    """Count every text of ``docs``; ``warm_up`` texts, chosen by hash, then set the first weights."""
+def end_weights(model):
+    """A function that reads a task's texts with the broadcast ``model`` and adds up the weights at their ends, by bytes read."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, n = np.zeros(3), 0
+        for batch in batches:
+            for b in blocks(batch, most=TEXT_BYTES):
+                data, bounds = utf8(b.column(0))
+                size = len(data) + len(bounds) - 1
+                total, n = total + size * model.value.mix(data, bounds, 0.01)[1], n + size
+        yield pa.RecordBatch.from_arrays([pa.array([x]) for x in (*total.tolist(), n)], ["a", "b", "c", "n"])
+
+    return read
+
+
+def train(docs: DataFrame, text: str = "text") -> MixingModel:
+    """Count every text of ``docs``; then read them all once more, which sets the weights that texts start with."""
     texts = docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     code = Code.from_pairs(gathered(add_blocks(texts.mapInArrow(count_pairs, BLOCKS)), 65536))
     sums = add_blocks(texts.mapInArrow(count_bits(code), BLOCKS)).mapInArrow(log_odds, BLOCKS)
     tables = np.split(gathered(sums, PLACES, np.int8, BLOCK // 2), np.cumsum([1 << b for b in TABLE_BITS])[:-1])
     model = MixingModel(code, tables, np.array([0.4, 0.4, 0.4]))
-    sample = texts.where("length(text) between 1 and 20000").orderBy(F.xxhash64("text")).limit(warm_up).collect()
-    data = [r["text"].encode() for r in sample]
-    if data:
-        for _ in range(3):
-            model.start = model.mix(np.frombuffer(b"".join(data), np.uint8), np.r_[0, np.cumsum([len(d) for d in data])], 0.01)[1]
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    *total, n = texts.mapInArrow(end_weights(shared), "a double, b double, c double, n bigint").agg(*[F.sum(c) for c in "abcn"]).first()
+    if n:
+        # Rounded, as the order in which tasks are added up changes the last digits.
+        model.start = np.round(np.array(total) / n, 6)
     return model
 
 

@@ -355,3 +355,11 @@ def test_text_probabilities(docs, none, texts):
         assert row["n_tokens"] == len(own) and row["n_known"] == sum(counts[w] > 0 for w in own) and row["train_tokens"] == total
         assert math.isclose(row["base_score"], base, rel_tol=1e-9) and row["score"] < 0
     assert mixing_model.text_scores(none.select("doc_id", "text"), none.select("text")).count() == 0
+
+
+def test_first_weights_come_from_all_texts(spark):
+    rng = random.Random(6)
+    long = sentence(rng, 4_000)
+    assert len(long) > 20_000
+    weights = [mixing_model.train(spark.createDataFrame([(t,) for t in texts], "text string")).start for texts in ([long], [long, "short text"] * 2, [""])]
+    assert not np.allclose(weights[0], 0.4) and not np.array_equal(weights[0], weights[1])
