@@ -285,6 +285,15 @@ def test_similar_lines_are_found_among_many_that_share_a_phrase(spark):
     assert removed_lines(spark, lines + copies) == set(range(len(lines), len(lines) + len(copies)))
 
 
+def test_similar_lines_meet_in_one_run_that_many_lines_hold(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghilmnoprstuvy") for _ in range(10))
+    lines = [" ".join(["conditions", *[word() for _ in range(9)]]) for _ in range(80)]
+    # A letter of every other word is changed, so no other run is left whole.
+    copies = [" ".join([first, *[w[:5] + "z" + w[6:] for w in rest]]) for first, *rest in (line.split(" ") for line in lines[::8])]
+    assert removed_lines(spark, lines + copies) == set(range(80, 90))
+
+
 def test_lines_of_a_million_characters_are_compared(spark):
     rng = random.Random(8)
     first, other = made_up_lines(rng, 2, lambda i: 170_000)
