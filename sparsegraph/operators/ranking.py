@@ -10,29 +10,46 @@ from sparsegraph.operators.rounds import PlacedArcs
 from sparsegraph.session import drop_scratch, store_state
 
 
+def pass_on(state: DataFrame, shares: PlacedArcs) -> DataFrame:
+    """``(id, rank, added)`` after one more round: what the last one added to a vertex is shared out among its targets.
+
+    ``shares`` also has an arc without share from each vertex to itself, which keeps the vertex and its rank.
+    So a round reads ``state`` once, and only the sums per vertex are shuffled.
+    """
+    met = shares.meet(state.withColumnRenamed("id", "src").hint("shuffle_hash"))
+    kept = F.when(F.col("share").isNull(), F.col("rank")).otherwise(0.0)
+    sent = F.coalesce(F.col("added") * F.col("share"), F.lit(0.0))
+    sums = met.select(F.col("dst").alias("id"), kept.alias("rank"), sent.alias("added")).groupBy("id").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
+    return sums.select("id", (F.col("rank") + F.col("added")).alias("rank"), "added")
+
+
 def page_rank(arcs: DataFrame, damping: float = 0.85, error: float = 5e-4, max_rounds: int = 1000) -> DataFrame:
     """``(id, rank)``: ranks that sum to 1, each within the relative ``error`` of the solution.
 
     Vertices without arcs of their own pass their rank to all vertices alike. That adds the same
     to every vertex, so it only scales the solution: ranks are summed up without it, from 1 per vertex, and
     divided by their total at the end. Each round passes on what the last one added. Once it adds at most
-    ``error / (1 + error)`` to any vertex, no rank is further than ``error`` below its limit.
+    ``error / (1 + error)`` to any vertex, no rank is further than ``error`` below its limit. That is looked at
+    after every few rounds, as further rounds only bring ranks closer.
     """
     out = arcs.groupBy("src").agg(F.count("*").alias("n"))
     shares = arcs.groupBy("src", "dst").agg(F.count("*").alias("times")).join(out, "src")
-    shares = PlacedArcs.place(shares.select("src", "dst", (damping * F.col("times") / F.col("n")).alias("share")))
-    state = store_state(vertices_from_edges(arcs).select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("added")))
-    for _ in range(max_rounds):
-        senders = state.where("added > 0").select(F.col("id").alias("src"), "added")
-        sent = shares.meet(senders).select(
-            F.col("dst").alias("id"), F.lit(0.0).alias("rank"), (F.col("added") * F.col("share")).alias("added")
-        )
-        own = state.select("id", "rank", F.lit(0.0).alias("added"))
-        sums = own.unionByName(sent).groupBy("id").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"))
-        previous, state = state, store_state(sums.select("id", (F.col("rank") + F.col("added")).alias("rank"), "added"))
+    shares = shares.select("src", "dst", (damping * F.col("times") / F.col("n")).alias("share"))
+    vertices = store_state(vertices_from_edges(arcs).select("id"))
+    own = vertices.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("share"))
+    shares = PlacedArcs.place(shares.unionByName(own))
+    state = vertices.select("id", F.lit(1.0).alias("rank"), F.lit(1.0).alias("added"))
+    rounds = 0
+    while rounds < max_rounds:
+        more = shares.rounds_together(max_rounds - rounds)
+        previous, after = state, state
+        for _ in range(more):
+            after = pass_on(after, shares)
+        state, rounds = store_state(after), rounds + more
         drop_scratch(previous)
         if state.where(F.col("added") > error / (1 + error)).isEmpty():
             shares.release()
+            drop_scratch(vertices)
             total = state.agg(F.sum("rank")).first()[0]
             return state.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
     raise RuntimeError(f"ranks still changing after {max_rounds} rounds")

@@ -19,6 +19,8 @@ from sparsegraph.session import checkpoint_dir, drop_scratch, last_saved_round,
 
 #: After so many rounds, the changes so far are merged into the table of all vertices.
 MERGED = 8
+#: So many rounds run as one job where each reads the state before it only once.
+TOGETHER = 6
 
 
 def _partitions(spark: SparkSession) -> int:
@@ -53,6 +55,10 @@ class PlacedArcs:
             met = met.unionByName(self.hub_arcs.join(few, self.key))
         return met
 
+    def rounds_together(self, left: int) -> int:
+        """How many of the rounds ``left`` to run as one job: one where hubs, which are looked up apart, make each read the state twice."""
+        return 1 if self.hubs else min(TOGETHER, left)
+
     def release(self) -> None:
         """Free the arcs once no round needs them any more."""
         for rows in (self.arcs, self.hub_arcs):

@@ -6,6 +6,7 @@ import random
 
 import pytest
 from conftest import rows
+from pyspark.sql import DataFrameWriter
 
 from sparsegraph.operators.cycles import clustering, lists_sent, strong_components
 from sparsegraph.operators.ranking import page_rank
@@ -53,6 +54,20 @@ def test_ranks_with_repeated_arcs_loops_and_dead_ends(spark, scratch):
     assert {int(i) for i, _ in lines} == set(want)
 
 
+@pytest.fixture
+def writes(monkeypatch):
+    """The folders that Spark writes during a test."""
+    found, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *args, **options: (found.append(path), write(self, path, *args, **options))[1])
+    return found
+
+
+def test_ranks_are_not_stored_after_every_round(spark, writes):
+    got = dict(rows(page_rank(graph(spark, [(1, 2), (2, 1)]))))
+    assert got == pytest.approx({1: 0.5, 2: 0.5})
+    assert len(writes) < 20  # of 47 rounds
+
+
 def test_ranks_that_are_not_exact_enough_are_refused(spark):
     with pytest.raises(RuntimeError):
         page_rank(graph(spark, [(1, 2), (2, 1)]), max_rounds=2)
