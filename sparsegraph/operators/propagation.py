@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparsegraph.operators.rounds import PlacedArcs, VertexStates
-from sparsegraph.session import checkpoint_dir
+from sparsegraph.session import checkpoint_dir, path_exists
 
 POLICIES = ("all", "declared", "endpoints")
 
@@ -150,23 +150,30 @@ def label_counts_by_round(graph: Graph, max_k: int = 10) -> DataFrame:
 def hop_distances(arcs: DataFrame, sources: DataFrame, max_rounds: int = 100_000, both_ways: bool = False) -> DataFrame:
     """``(id, hops)``: fewest arcs from any source to every vertex reachable from one.
 
-    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first: each round follows
-    the arcs of the vertices found in the previous one and stores those not found before. With ``both_ways``, which
-    promises that every arc is listed in both directions, those can only lie in the last two rounds, so
-    nothing else is read.
+    ``sources`` has an ``id`` column; sources have hops 0. Breadth-first: each round follows the arcs of the
+    vertices found in the previous one. A few rounds run as one job, and those not found before are stored. With
+    ``both_ways``, which promises that every arc is listed in both directions, a round can only come back to the last
+    two before it, so nothing else is read.
     """
     spark = arcs.sparkSession
     folder = f"{checkpoint_dir(spark)}/hops-{uuid.uuid4().hex}"
-    arcs = PlacedArcs.place(arcs.select("src", "dst").distinct())
-    level = lambda *hops: spark.read.schema("id bigint").parquet(*[f"{folder}/hops={k}" for k in hops])
-    sources.select(F.col("id").cast("bigint")).distinct().write.parquet(f"{folder}/hops=0")
-    hops = 0
-    while not level(hops).isEmpty():
+    store = lambda found: found.select(F.col("id").cast("bigint"), F.col("hops").cast("bigint")).write.partitionBy("hops").mode("append").parquet(folder)
+    levels = lambda first, last: spark.read.schema("id bigint, hops bigint").option("basePath", folder).parquet(*[f"{folder}/hops={k}" for k in range(first, last + 1)])
+    store(sources.select("id", F.lit(0).alias("hops")).distinct())
+    # An arc from each vertex to itself keeps what is found, so a round reads that once.
+    arc = lambda src, dst: F.struct(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    arcs = PlacedArcs.place(arcs.select(F.inline(F.array(arc("src", "dst"), arc("src", "src"), arc("dst", "dst")))).distinct())
+    hops, own = 0, F.col("src") == F.col("dst")
+    while path_exists(spark, f"{folder}/hops={hops}"):
         if hops >= max_rounds:
             raise RuntimeError(f"search still growing after {max_rounds} rounds")
-        reached = arcs.meet(level(hops).withColumnRenamed("id", "src")).select(F.col("dst").alias("id")).distinct()
-        known = level(*range(max(0, hops - 1) if both_ways else 0, hops + 1))
-        reached.join(known, "id", "left_anti").write.parquet(f"{folder}/hops={hops + 1}")
-        hops += 1
+        more = arcs.rounds_together(max_rounds - hops)
+        found = levels(max(0, hops - 1) if both_ways else hops, hops)
+        for k in range(hops, hops + more):
+            met = arcs.meet(found.withColumnRenamed("id", "src").hint("shuffle_hash")).where(own | (F.col("hops") == k))
+            found = met.select(F.col("dst").alias("id"), F.when(own, F.col("hops")).otherwise(k + 1).alias("hops")).groupBy("id").agg(F.min("hops").alias("hops"))
+        found = found.where(F.col("hops") > hops)
+        store(found if both_ways else found.join(levels(0, hops).select("id"), "id", "left_anti"))
+        hops += more
     arcs.release()
     return spark.read.schema("id bigint, hops bigint").parquet(folder)

@@ -9,6 +9,7 @@ from conftest import rows
 from pyspark.sql import DataFrameWriter
 
 from sparsegraph.operators.cycles import clustering, lists_sent, strong_components
+from sparsegraph.operators.propagation import hop_distances
 from sparsegraph.operators.ranking import page_rank
 from sparsegraph.plans.component_jobs import component_diameter_bounds, run_adjacency_repair
 from sparsegraph.plans.degree_jobs import run_page_rank
@@ -73,6 +74,18 @@ def test_ranks_that_are_not_exact_enough_are_refused(spark):
         page_rank(graph(spark, [(1, 2), (2, 1)]), max_rounds=2)
 
 
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_distances_are_not_stored_after_every_round(spark, writes, both_ways):
+    chain = [(i, i + 1) for i in range(30)] + [(3, 3), (2, 9), (9, 2)]
+    arcs = chain + [(d, s) for s, d in chain] if both_ways else chain
+    got = rows(hop_distances(graph(spark, arcs), spark.createDataFrame([(0,), (99,)], "id bigint"), both_ways=both_ways))
+    want = {0: 0, 99: 0}
+    while new := {d: want[s] + 1 for s, d in arcs if s in want and want.get(d, 1000) > want[s] + 1}:
+        want |= new
+    assert sorted(got) == sorted(want.items())
+    assert len(writes) < 12  # of 24 rounds
+
+
 def test_strong_components(spark):
     random.seed(4)
     arcs = [(random.randrange(40), random.randrange(40)) for _ in range(60)] + [(100, 101), (101, 102), (102, 100), (7, 100), (200, 200)]
