@@ -5,7 +5,8 @@ cell. Spark sums partially right after the join, inside the same stage, so the
 partial products of one output cell are combined per task before they are
 shuffled. An inner index that many cells share, on either side or both, makes one heavy join
 key; its products are cut into tiles of bounded size (``operators.skew``), which many tasks
-work on whatever the adaptive skew thresholds say.
+work on whatever the adaptive skew thresholds say. A product with very many cells is summed in as
+many tasks as its cells need, so that no task holds more of them as matrices grow.
 
 Shapes are never stored or checked; a cell exists when some product reaches it, and
 sums of zero are kept.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparsegraph.operators.skew import grid_join
+from sparsegraph.operators.skew import GROUPS_A_TASK, count_pairs, grid_join, spread_groups
 from sparsegraph.session import drop_scratch, store_state
 
 
@@ -25,25 +26,39 @@ def matrix_cells(cells: DataFrame, name: str) -> DataFrame:
     return cells.where((F.col("matrix") == name) & F.col("v").isNotNull()).select("i", "j", "v")
 
 
-def partial_products(m: DataFrame, n: DataFrame, side: int = 1000) -> DataFrame:
+def partial_products(m: DataFrame, n: DataFrame, side: int = 1000, products: float | None = None) -> DataFrame:
     """``(i, j, v)``: one row per pair of an M cell (i, k) and an N cell (k, j), v = product.
 
     An inner index that makes more than ``side * side`` products is worked on in tiles of
-    about ``side`` cells of each matrix.
+    about ``side`` cells of each matrix. ``products`` may give the number of all products, if it is known.
     """
     left = m.select(F.col("i"), F.col("j").alias("k"), F.col("v").alias("mv"))
     right = n.select(F.col("i").alias("k"), F.col("j"), F.col("v").alias("nv"))
-    return grid_join(left, right, "k", side).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
+    return grid_join(left, right, "k", side, pairs=products).select("i", "j", (F.col("mv") * F.col("nv")).alias("v"))
 
 
-def sum_cells(cells: DataFrame) -> DataFrame:
-    """``(i, j, v)``: values summed per coordinate."""
-    return cells.groupBy("i", "j").agg(F.sum("v").alias("v"))
+def count_products(m: DataFrame, n: DataFrame) -> float:
+    """How many partial products M x N has."""
+    return count_pairs(m.select(F.col("j").alias("k")), n.select(F.col("i").alias("k")), "k")
+
+
+def most_cells(m: DataFrame, n: DataFrame, products: float) -> float:
+    """About how many cells M x N has at most: one for each of its ``products``, and for each row of M and column of N."""
+    if products <= GROUPS_A_TASK:
+        return products
+    rows, columns = (side.agg(F.approx_count_distinct(c)).first()[0] for side, c in ((m, "i"), (n, "j")))
+    return min(products, float(rows) * columns)
+
+
+def sum_cells(cells: DataFrame, most: float = 0) -> DataFrame:
+    """``(i, j, v)``: values summed per coordinate; ``most`` says how many coordinates there may be."""
+    return spread_groups(cells, most, "i", "j").groupBy("i", "j").agg(F.sum("v").alias("v"))
 
 
 def matrix_multiply(m: DataFrame, n: DataFrame) -> DataFrame:
     """The sparse product M x N as ``(i, j, v)``; repeated coordinates add up."""
-    return sum_cells(partial_products(m, n))
+    products = count_products(m, n)
+    return sum_cells(partial_products(m, n, products=products), most_cells(m, n, products))
 
 
 def chain_product(*matrices: DataFrame) -> DataFrame:
@@ -87,7 +102,8 @@ def column_similarity(m: DataFrame) -> DataFrame:
     lengths = cells.groupBy("j").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("length")).where("length > 0")
     unit = store_state(cells.join(lengths, "j").select("i", "j", (F.col("v") / F.col("length")).alias("v")))
     left, right = (unit.select("i", F.col("j").alias(k), F.col("v").alias(f"v_{k}")) for k in "ab")
-    pairs = grid_join(left, right, "i").where("a < b")
+    n = count_pairs(left, right, "i")
+    pairs = spread_groups(grid_join(left, right, "i", pairs=n).where("a < b"), n / 2, "a", "b")
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), F.sum(F.col("v_a") * F.col("v_b")).alias("similarity"))
 
 

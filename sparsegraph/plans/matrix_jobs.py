@@ -15,6 +15,7 @@ from sparsegraph.operators.matrix import (
     inner_index_load,
     matrix_cells,
     matrix_multiply,
+    most_cells,
     partial_products,
     row_block_load,
     sum_cells,
@@ -105,7 +106,8 @@ def staged_product(m: DataFrame, n: DataFrame, stage: str) -> DataFrame:
     claim_stage(stage, m, n)
     if not is_complete(spark, stage):
         partial_products(m, n).write.mode("overwrite").parquet(stage)
-    return sum_cells(spark.read.parquet(stage))
+    stored = spark.read.parquet(stage)
+    return sum_cells(stored, most_cells(m, n, stored.count()))
 
 
 def matrix_multiply_staged_report(spark: SparkSession, data_dir: str, stage: str | None = None) -> DataFrame:

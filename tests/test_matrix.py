@@ -110,3 +110,14 @@ def test_tiled_product_equals_plain_product(spark):
     plain = sum_cells(partial_products(m, n))
     assert sorted(rows(tiled)) == sorted(rows(plain))
     assert len(rows(plain)) == 200 * 30
+
+
+def test_large_products_are_summed_in_more_tasks(spark, large_tables, monkeypatch):
+    from sparsegraph.operators import skew
+    m = spark.range(100).selectExpr("id AS i", "id % 2 AS j", "1.0D AS v")
+    n = spark.range(80).selectExpr("id % 2 AS i", "id div 2 AS j", "2.0D AS v")
+    plain = sorted(rows(matrix_multiply(m, n)))
+    monkeypatch.setattr(skew, "GROUPS_A_TASK", 50)
+    spread = matrix_multiply(m, n)
+    assert sorted(rows(spread)) == plain and len(plain) == 4000
+    assert max(rows_per_task(spread)) <= 150
