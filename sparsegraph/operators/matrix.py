@@ -89,7 +89,7 @@ def row_block_load(m: DataFrame, n: DataFrame, block_size: int = 1000) -> DataFr
     rows = m.groupBy(block.alias("block"), F.col("j").alias("k")).agg(F.count("*").alias("m"))
     products = rows.join(per_k, "k").groupBy("block").agg(F.sum(F.col("m") * F.col("n")).alias("products"))
     m, n = (side.select("i", "j").distinct().withColumn("v", F.lit(1)) for side in (m, n))
-    cells = sum_cells(partial_products(m, n)).groupBy(block.alias("block")).agg(F.count("*").alias("cells"))
+    cells = matrix_multiply(m, n).groupBy(block.alias("block")).agg(F.count("*").alias("cells"))
     return products.join(cells, "block")
 
 
